@@ -281,3 +281,28 @@ SELECT merchant_id, merchant_category, count(*) AS spike_count, max(hourly_count
 FROM s WHERE s IS NOT NULL AND m > 5 AND hourly_count > m + 3 * s
 GROUP BY merchant_id, merchant_category
 """
+
+
+BUSINESS_HOURS_VIOLATIONS_SQL = f"""
+WITH {DEDUPED_PAYMENTS_SQL},
+z AS (SELECT t.transaction_id, t.merchant_id, t.ts_tz, min(b.zone_id) AS zone_id
+      FROM tx t JOIN tz_boxes b
+        ON t.location.lat BETWEEN b.lat_min AND b.lat_max AND t.location.lng BETWEEN b.lng_min AND b.lng_max
+      GROUP BY ALL),
+h AS (SELECT z.transaction_id, z.merchant_id, b.tz_name, CAST(hour(timezone(b.tz_name, z.ts_tz)) AS INTEGER) AS local_hour
+      FROM z JOIN tz_boxes b USING (zone_id))
+SELECT * FROM h WHERE local_hour < 9 OR local_hour >= 17
+"""
+
+VOLUME_SERIES_SQL = f"""
+WITH {DEDUPED_PAYMENTS_SQL},
+r AS (SELECT * FROM tx WHERE ts BETWEEN TIMESTAMP '2026-03-22 00:00:00' AND TIMESTAMP '2026-03-29 00:00:00'),
+h AS (SELECT date_trunc('hour', ts) AS b, sum(amount) AS total_amount, count(*) AS n FROM r GROUP BY 1),
+d AS (SELECT date_trunc('day', ts) AS b, count(*) AS n FROM r GROUP BY 1),
+hg AS (SELECT unnest(generate_series(min(b), max(b), INTERVAL 1 HOUR)) AS b FROM h),
+dg AS (SELECT unnest(generate_series(min(b), max(b), INTERVAL 1 DAY)) AS b FROM d)
+SELECT 'hour' AS granularity, hg.b AS bucket_start, h.total_amount, coalesce(h.n, 0) AS transaction_count
+FROM hg LEFT JOIN h USING (b)
+UNION ALL
+SELECT 'day', dg.b, NULL, coalesce(d.n, 0) FROM dg LEFT JOIN d USING (b)
+"""

@@ -1,0 +1,112 @@
+"""Per-customer state for the impossible-journey rule on a stream.
+
+Rows of one customer arrive out of order within and across micro-batches. The state keeps
+the rows not yet passed by the watermark plus the last row already paired. Once the
+watermark passes buffered rows their order is final, so they are paired in
+``(timestamp, transaction_id)`` order with their predecessors. Rows older than the last
+paired row are late and skipped; repeated deliveries are dropped by id. State expires
+once the watermark is past the last row by more than the pairing limit, because no later
+row can then form an alert with it.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+from kavir.functions.geo import haversine_km_np
+
+OUTPUT_SCHEMA = (
+    "customer_id string, prev_transaction_id string, transaction_id string, distance_km double, "
+    "raw_distance_km double, seconds_apart long, fraud_timestamp timestamp, prev_timestamp timestamp, "
+    "prev_amount double, prev_merchant_id string, amount double, merchant_id string"
+)
+STATE_SCHEMA = "pending string, last string"
+COLUMNS = ["ts", "transaction_id", "lat", "lng", "amount", "merchant_id"]
+
+
+def _rows(pdf: pd.DataFrame) -> list[list]:
+    ts = pdf["timestamp"].astype("datetime64[us]").astype("int64")
+    frame = pd.DataFrame(
+        {
+            "ts": ts,
+            "transaction_id": pdf["transaction_id"],
+            "lat": pdf["lat"],
+            "lng": pdf["lng"],
+            "amount": pdf["amount"],
+            "merchant_id": pdf["merchant_id"],
+        }
+    )
+    return frame.values.tolist()
+
+
+def _pairs(customer: str, prev: list | None, ordered: list[list], km: float, seconds: int) -> pd.DataFrame:
+    chain = ([prev] if prev else []) + ordered
+    if len(chain) < 2:
+        return pd.DataFrame()
+    a = pd.DataFrame(chain[:-1], columns=COLUMNS)
+    b = pd.DataFrame(chain[1:], columns=COLUMNS)
+    dist = haversine_km_np(a["lat"].to_numpy(float), a["lng"].to_numpy(float), b["lat"].to_numpy(float), b["lng"].to_numpy(float))
+    secs = np.floor_divide(b["ts"].to_numpy(np.int64) - a["ts"].to_numpy(np.int64), 1_000_000)
+    hit = (dist > km) & (secs <= seconds)
+    if not hit.any():
+        return pd.DataFrame()
+    return pd.DataFrame(
+        {
+            "customer_id": customer,
+            "prev_transaction_id": a["transaction_id"][hit].to_numpy(),
+            "transaction_id": b["transaction_id"][hit].to_numpy(),
+            "distance_km": np.round(dist[hit], 3),
+            "raw_distance_km": dist[hit],
+            "seconds_apart": secs[hit],
+            "fraud_timestamp": pd.to_datetime(b["ts"][hit].to_numpy(), unit="us"),
+            "prev_timestamp": pd.to_datetime(a["ts"][hit].to_numpy(), unit="us"),
+            "prev_amount": a["amount"][hit].to_numpy(float),
+            "prev_merchant_id": a["merchant_id"][hit].to_numpy(),
+            "amount": b["amount"][hit].to_numpy(float),
+            "merchant_id": b["merchant_id"][hit].to_numpy(),
+        }
+    )
+
+
+def geo_state_function(km: float = 50.0, seconds: int = 300):
+    """The grouped state function for ``applyInPandasWithState`` with event-time timeouts."""
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (customer,) = key
+        pending, last = [], None
+        if state.exists:
+            stored_pending, stored_last = state.get
+            pending = json.loads(stored_pending)
+            last = json.loads(stored_last) if stored_last else None
+        for pdf in batches:
+            pending.extend(_rows(pdf))
+        mark_us = state.getCurrentWatermarkMs() * 1000
+        unique = {}
+        for r in pending:
+            if last is None or (r[0], r[1]) > (last[0], last[1]):
+                unique.setdefault(r[1], r)
+        if last is not None:
+            unique.pop(last[1], None)
+        ordered = sorted(unique.values(), key=lambda r: (r[0], r[1]))
+        ready = [r for r in ordered if r[0] <= mark_us]
+        waiting = [r for r in ordered if r[0] > mark_us]
+        out = _pairs(customer, last, ready, km, seconds)
+        if ready:
+            last = ready[-1]
+        if waiting:
+            state.update((json.dumps(waiting), json.dumps(last) if last else ""))
+            state.setTimeoutTimestamp(int(waiting[0][0] // 1000) + 1)
+        elif last is not None and mark_us <= last[0] + seconds * 1_000_000:
+            state.update(("[]", json.dumps(last)))
+            state.setTimeoutTimestamp(int((last[0] + seconds * 1_000_000) // 1000) + 1)
+        elif state.exists:
+            state.remove()
+        if len(out):
+            yield out
+
+    return step

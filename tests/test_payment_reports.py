@@ -29,6 +29,8 @@ CASES = [
     (jobs.retain_recent_payments, jobs.RETAIN_RECENT_PAYMENTS_SQL),
     (jobs.category_activity, jobs.CATEGORY_ACTIVITY_SQL),
     (jobs.transaction_spikes, jobs.TRANSACTION_SPIKES_SQL),
+    (jobs.business_hours_violations, jobs.BUSINESS_HOURS_VIOLATIONS_SQL),
+    (jobs.volume_series, jobs.VOLUME_SERIES_SQL),
 ]
 
 
