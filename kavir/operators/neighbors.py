@@ -182,12 +182,48 @@ def knn_pruned(queries: DataFrame, corpus: DataFrame, k: int, exclude_self: bool
     )
 
 
+def _radius_broadcast(vectors: DataFrame, eps: float) -> DataFrame:
+    import numpy as np
+    import pandas as pd
+
+    rows = vectors.select("id", "vec").collect()
+    cids = np.array([r["id"] for r in rows], dtype=np.int64)
+    C = np.array([r["vec"] for r in rows], dtype=np.float64)
+    shared = vectors.sparkSession.sparkContext.broadcast((cids, C))
+
+    def pairs(batches):
+        ids, mat = shared.value
+        cc = (mat * mat).sum(1)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            qids = pdf["id"].to_numpy(np.int64)
+            Q = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
+            for s in range(0, len(qids), QUERY_CHUNK):
+                q, qv = qids[s : s + QUERY_CHUNK], Q[s : s + QUERY_CHUNK]
+                approx = (qv * qv).sum(1)[:, None] + cc[None, :] - 2.0 * (qv @ mat.T)
+                margin = 1e-9 * ((qv * qv).sum(1)[:, None] + cc[None, :]) + 1e-12
+                qi, ci = np.nonzero(approx <= eps * eps + margin)
+                diff = mat[ci] - qv[qi]
+                dist = np.sqrt((diff * diff).sum(1))
+                keep = dist <= eps
+                if keep.any():
+                    yield pd.DataFrame({"id": q[qi[keep]], "neighbor_id": ids[ci[keep]], "distance": dist[keep]})
+
+    return vectors.select("id", "vec").mapInPandas(pairs, "id long, neighbor_id long, distance double")
+
+
 def within_radius(vectors: DataFrame, eps: float) -> DataFrame:
     """All ordered pairs ``(id, neighbor_id, distance)`` with distance ``<= eps`` (self included).
 
-    The radius is known, so the bucket width is ``eps`` and each row looks at three buckets
-    of the first pivot distance, pruned by the other pivots before exact distances.
+    A corpus under ``BROADCAST_VALUES`` numbers is broadcast and scored in NumPy batches,
+    emitting only pairs within the radius. Otherwise the radius is the bucket width and
+    each row looks at three buckets of the first pivot distance, pruned by the other
+    pivots before exact distances.
     """
+    size = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
+    if size["n"] and size["n"] * (size["d"] or 0) <= BROADCAST_VALUES:
+        return _radius_broadcast(vectors, eps)
     pivots = _pivots(vectors, PIVOTS)
     if not pivots:
         return vectors.sparkSession.createDataFrame([], "id long, neighbor_id long, distance double")
