@@ -74,3 +74,25 @@ def trailing(
     for name, col in columns(framed, ordered).items():
         stacked = stacked.withColumn(name, col)
     return stacked.filter("_own").drop("_block", "_own")
+
+
+def group_positions(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str = "pos") -> DataFrame:
+    """Add ``name``: the 0-based position of each row inside its ``by`` group in ``order``.
+
+    Like :func:`positions` but per group, still range-partitioned across all tasks, so a
+    group holding a third of the rows is ranked by many tasks, not one.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(parts, *by, *order).sortWithinPartitions(*by, *order)
+    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))
+    ).checkpoint()
+    stats = tagged.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_idx").alias("_first"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
+    return (
+        tagged.join(stats, [*by, "_pid"])
+        .withColumn(name, F.col("_idx") - F.col("_first") + F.col("_offset"))
+        .drop("_pid", "_idx", "_first", "_offset")
+    )
