@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,13 +171,71 @@ def significant_features(spark: SparkSession, base: str, alpha: float = 0.5) ->
         keep.append(i)
     patients = read_table(spark, base, "patients").select("id", F.col("Tumor_Size").alias("y"))
     data = table.join(patients, "id").filter(F.col("y").isNotNull()).select(
-        F.col("y").alias("label"), array_to_vector(F.array(*[F.col("x")[i] for i in keep])).alias("features")
+        F.col("y").cast("double").alias("y"), F.array(*[F.col("x")[i] for i in keep]).alias("x")
     )
-    model = LinearRegression(solver="normal", fitIntercept=True, regParam=0.0).fit(data)
-    pvals = list(model.summary.pValues)[: len(keep)]
-    coefs = list(model.coefficients)
+    fit = ols(data, len(keep))
     rows = []
     for j, i in enumerate(keep):
         name = names[i]
-        rows.append((name, name.split("=")[0], float(coefs[j]), float(pvals[j]), bool(pvals[j] < alpha)))
+        coef, pval = fit[j]
+        rows.append((name, name.split("=")[0], coef, pval, bool(pval is not None and pval < alpha)))
     return spark.createDataFrame(rows, "feature string, column string, coefficient double, p_value double, kept boolean")
+
+
+def ols(data: DataFrame, d: int) -> list[tuple[float | None, float | None]]:
+    """Least squares with intercept from distributed sums of X'X and X'y.
+
+    Each partition adds up its own ``(d+1) x (d+1)`` cross-product matrix in NumPy; the
+    driver adds the per-partition matrices (bounded by the number of partitions), drops
+    columns that are linear combinations of earlier ones (their coefficient is null), and
+    returns ``(coefficient, two-sided p-value)`` per feature from Student's t.
+    """
+    import numpy as np
+    import pandas as pd
+
+    from kavir.functions.distributions import t_two_sided_p
+
+    width = d + 1
+
+    def partial(batches):
+        xtx = np.zeros((width, width))
+        xty = np.zeros(width)
+        yy, n = 0.0, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = np.column_stack([np.stack(pdf["x"].to_numpy()).astype(float), np.ones(len(pdf))])
+            y = pdf["y"].to_numpy(float)
+            xtx += X.T @ X
+            xty += X.T @ y
+            yy += float(y @ y)
+            n += len(pdf)
+        yield pd.DataFrame({"xtx": [xtx.ravel().tolist()], "xty": [xty.tolist()], "yy": [yy], "n": [n]})
+
+    parts = data.mapInPandas(partial, "xtx array<double>, xty array<double>, yy double, n long").collect()
+    xtx = sum(np.array(r["xtx"]).reshape(width, width) for r in parts)
+    xty = sum(np.array(r["xty"]) for r in parts)
+    yy = sum(r["yy"] for r in parts)
+    n = sum(r["n"] for r in parts)
+    order = [d] + list(range(d))
+    kept: list[int] = []
+    scale = np.sqrt(np.maximum(np.diag(xtx), 1e-300))
+    for c in order:
+        trial = kept + [c]
+        sub = xtx[np.ix_(trial, trial)] / np.outer(scale[trial], scale[trial])
+        if np.linalg.matrix_rank(sub, tol=1e-9) == len(trial):
+            kept.append(c)
+    a = xtx[np.ix_(kept, kept)]
+    beta = np.linalg.solve(a, xty[kept])
+    sse = yy - 2 * beta @ xty[kept] + beta @ a @ beta
+    dof = n - len(kept)
+    sigma2 = sse / dof if dof > 0 else float("nan")
+    cov = np.linalg.inv(a) * sigma2
+    out: list[tuple[float | None, float | None]] = [(None, None)] * d
+    for pos, c in enumerate(kept):
+        if c == d:
+            continue
+        se = math.sqrt(cov[pos, pos]) if cov[pos, pos] > 0 else float("nan")
+        t = beta[pos] / se if se == se and se > 0 else float("nan")
+        out[c] = (float(beta[pos]), None if t != t else float(t_two_sided_p(float(t), float(dof))))
+    return out
