@@ -109,3 +109,21 @@ def test_connected_components_chain_and_groups(spark):
     assert all(got[(1, i)] == 0 for i in range(30))
     assert got[(1, 101)] == 100 and got[(1, 200)] == 200
     assert got[(2, 6)] == 5 and got[(2, 7)] == 7
+
+
+def test_augmentation_identity_and_seed(spark):
+    from kavir.operators import grids as gr
+
+    # A made-up 4 x 4 image; with no rotation, zoom or contrast only the flip can act.
+    img = spark.createDataFrame([(1, [float(i) for i in range(16)])], "vec_id long, embedding array<double>")
+    out = gr.augment(img, "vec_id", "embedding", 4, seed=3, max_turn=0.0, zoom=0.0, contrast=0.0).collect()
+    assert len(out) == 16
+    grid = {(r.y, r.x): r.value for r in out}
+    flipped = out[0].flip
+    for y in range(4):
+        for x in range(4):
+            src = 3 - x if flipped else x
+            assert grid[(y, x)] == pytest.approx(y * 4 + src)
+    a = gr.augment(img, "vec_id", "embedding", 4, seed=9).collect()
+    b = gr.augment(img, "vec_id", "embedding", 4, seed=9).collect()
+    assert [r.value for r in a] == [r.value for r in b]
