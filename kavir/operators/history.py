@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kavir.operators.payments import DEFAULT_AS_OF
@@ -88,6 +88,15 @@ def retain_recent(tx: DataFrame, as_of: datetime = DEFAULT_AS_OF, ttl: timedelta
 
 
 SPANS = {"24h": timedelta(hours=24), "7d": timedelta(days=7), "30d": timedelta(days=30)}
+DEFAULT_SPAN_AS_OF = DEFAULT_AS_OF
+
+
+def span_filter(as_of: datetime, span: str) -> Column:
+    """``as_of - span <= timestamp <= as_of`` (unknown spans mean 7 days)."""
+    length = SPANS.get(span, SPANS["7d"])
+    return (F.col("timestamp") >= F.lit(as_of - length).cast("timestamp")) & (
+        F.col("timestamp") <= F.lit(as_of).cast("timestamp")
+    )
 
 
 def _filled(counts: DataFrame, unit: str, step: str, granularity: str) -> DataFrame:
@@ -119,9 +128,7 @@ def volume_series(tx: DataFrame, as_of: datetime = DEFAULT_AS_OF, span: str = "7
     is on the raw ``timestamp`` column, so it reaches the Parquet scan.
     """
     length = SPANS.get(span, SPANS["7d"])
-    lo = F.lit(as_of - length).cast("timestamp")
-    hi = F.lit(as_of).cast("timestamp")
-    rows = tx.filter((F.col("timestamp") >= lo) & (F.col("timestamp") <= hi)).select("timestamp", "amount")
+    rows = tx.filter(span_filter(as_of, span)).select("timestamp", "amount")
     hourly = rows.groupBy(F.date_trunc("hour", "timestamp").alias("bucket_start")).agg(
         F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("transaction_count")
     )

@@ -227,8 +227,12 @@ FROM tx GROUP BY customer_id
 
 
 def retain_recent_payments(spark: SparkSession, base: str) -> DataFrame:
-    """Payments newer than 24 hours before 2026-03-29."""
-    return history.retain_recent(deduped(spark, base))
+    """Payments newer than 24 hours before 2026-03-29.
+
+    Copies of a transaction are identical, so the time filter runs before deduplication,
+    where it reaches the Parquet scan.
+    """
+    return pay.dedupe_payments(history.retain_recent(read_table(spark, base, "payments")))
 
 
 RETAIN_RECENT_PAYMENTS_SQL = f"""
@@ -239,8 +243,14 @@ FROM tx WHERE ts > TIMESTAMP '2026-03-28 00:00:00'
 
 
 def volume_series(spark: SparkSession, base: str) -> DataFrame:
-    """Hourly and daily payment series over the seven days before 2026-03-29, gaps as zero."""
-    return history.volume_series(deduped(spark, base))
+    """Hourly and daily payment series over the seven days before 2026-03-29, gaps as zero.
+
+    The span filter runs before deduplication (copies are identical), so it is pushed to
+    the Parquet scan.
+    """
+    raw = read_table(spark, base, "payments")
+    window = history.span_filter(history.DEFAULT_SPAN_AS_OF, "7d")
+    return history.volume_series(pay.dedupe_payments(raw.filter(window)))
 
 
 def business_hours_violations(spark: SparkSession, base: str) -> DataFrame:
