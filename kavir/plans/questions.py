@@ -147,3 +147,38 @@ def question_vectors(spark: SparkSession, base: str) -> DataFrame:
     path = work_dir(spark, "question_vectors")
     save_result(table, path)
     return spark.read.parquet(path)
+
+
+DISTINCT_QUESTIONS_SQL = "q AS (SELECT DISTINCT * FROM questions)"
+
+ANSWER_SUMMARY_SQL = f"""
+WITH {DISTINCT_QUESTIONS_SQL},
+a AS (SELECT coalesce(len("Comments"), 0) AS n FROM q)
+SELECT count(*) AS questions, count(*) FILTER (WHERE n > 0) AS answered, count(*) FILTER (WHERE n = 0) AS unanswered,
+       avg(n) AS mean_answers, CAST(quantile_cont(n, 0.5) AS DOUBLE) AS median_answers
+FROM a
+"""
+
+TOP_ANSWERED_QUESTIONS_SQL = f"""
+WITH {DISTINCT_QUESTIONS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY coalesce(len("Comments"), 0) DESC, "QID") AS INTEGER) AS rank, "QID",
+       coalesce(len("Comments"), 0) AS answers
+FROM q ORDER BY rank LIMIT 10
+"""
+
+TOP_CONTRIBUTORS_SQL = f"""
+WITH {DISTINCT_QUESTIONS_SQL},
+c AS (SELECT unnest("Comments") AS c FROM q),
+u AS (SELECT coalesce(c."CUsername", 'Unknown') AS username, count(*) AS answers FROM c GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY answers DESC, username) AS INTEGER) AS rank, username, answers
+FROM u ORDER BY rank LIMIT 10
+"""
+
+COMMENT_ACTIVITY_PROFILE_SQL = f"""
+WITH {DISTINCT_QUESTIONS_SQL},
+c AS (SELECT try_strptime(x."CDate", '%Y-%m-%d %H:%M:%S') AS ts FROM (SELECT unnest("Comments") AS x FROM q)),
+d AS (SELECT ts FROM c WHERE ts IS NOT NULL)
+SELECT 'hour' AS dimension, CAST(hour(ts) AS VARCHAR) AS value, count(*) AS answers FROM d GROUP BY 2
+UNION ALL
+SELECT 'weekday', strftime(ts, '%A'), count(*) FROM d GROUP BY 2
+"""

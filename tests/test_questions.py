@@ -135,3 +135,13 @@ def test_ranking_metrics_formula(spark):
     assert m.mrr == pytest.approx((1 + 1 / 3) / 3)
     assert m.ndcg_at_5 == pytest.approx((1 + 1 / math.log2(4)) / 3)
     assert m.precision_at_5 == pytest.approx(2 / 5 / 3)
+
+
+def test_summaries_match_sql(spark, sf001):
+    from tests.conftest import assert_same, duck
+
+    con = duck(sf001)
+    assert_same(jobs.answer_summary(spark, sf001), con, jobs.ANSWER_SUMMARY_SQL)
+    assert_same(jobs.top_answered_questions(spark, sf001), con, jobs.TOP_ANSWERED_QUESTIONS_SQL)
+    assert_same(jobs.top_contributors(spark, sf001), con, jobs.TOP_CONTRIBUTORS_SQL)
+    assert_same(jobs.comment_activity_profile(spark, sf001), con, jobs.COMMENT_ACTIVITY_PROFILE_SQL)
