@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kavir.operators import history, payments as pay, temporal
 from kavir.sources import read_table
 
-# Deduplicated payment log with a UTC wall-clock timestamp, shared by the reference SQL.
+# Deduplicated payment log with a UTC wall-clock timestamp, shared by the DuckDB statements.
 DEDUPED_PAYMENTS_SQL = """
 tx AS (
   SELECT * EXCLUDE ("timestamp"), "timestamp" AS ts_tz, timezone('UTC', "timestamp") AS ts
