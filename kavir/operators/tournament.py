@@ -36,3 +36,41 @@ def standings(results: DataFrame, qualify: int = 2) -> DataFrame:
     return table.withColumn("position", F.row_number().over(w).cast("int")).withColumn(
         "advances", F.col("position") <= qualify
     )
+
+
+def outcome_label(home_goals: str = "home_goals", away_goals: str = "away_goals"):
+    """0 for a home win, 1 for a draw, 2 for an away win."""
+    return (
+        F.when(F.col(home_goals) > F.col(away_goals), 0)
+        .when(F.col(home_goals) == F.col(away_goals), 1)
+        .otherwise(2)
+        .cast("double")
+    )
+
+
+def outcome_model(matches: DataFrame, features: list[str], hidden=(64, 32), seed: int = 42, test_share: float = 0.2) -> DataFrame:
+    """Three-class outcome classifier (multilayer perceptron) over team-difference features.
+
+    Features are standardised with training means and deviations; a seeded hash of the
+    match key holds out ``test_share`` of matches. Returns held-out matches with the
+    predicted class, its probability and the true label.
+    """
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.functions import vector_to_array
+
+    from kavir.operators.models import assemble, unit_hash
+
+    data = matches.withColumn("label", outcome_label()).withColumn("_held", unit_hash(F.col("match_id"), seed) < test_share)
+    train = data.filter(~F.col("_held"))
+    stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in features], *[F.stddev_pop(c).alias(f"s_{c}") for c in features]).first()
+    scaled = data
+    for c in features:
+        s = stats[f"s_{c}"] or 0.0
+        scaled = scaled.withColumn(c, (F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(s) if s > 0 else F.lit(0.0))
+    vec = assemble(scaled, features)
+    model = MultilayerPerceptronClassifier(layers=[len(features), *hidden, 3], seed=seed, maxIter=100).fit(vec.filter(~F.col("_held")))
+    out = model.transform(vec.filter("_held"))
+    return out.select(
+        "match_id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"),
+        F.array_max(vector_to_array("probability")).alias("probability"),
+    )
