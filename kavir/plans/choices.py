@@ -34,3 +34,61 @@ c AS (SELECT conv_id, text AS context FROM r WHERE n = 1 AND total >= 5)
 SELECT r.conv_id, CAST(n - 2 AS INTEGER) AS choice, concat_ws(' ', c.context, r.text) AS text
 FROM r JOIN c USING (conv_id) WHERE n BETWEEN 2 AND 5
 """
+
+
+# Instruction placed before every multiple-choice prompt.
+INSTRUCTION = "Choose the ending that best continues the context. Answer with A, B, C or D."
+LETTERS = ["A", "B", "C", "D"]
+
+
+def _question_rows(spark: SparkSession, base: str) -> DataFrame:
+    """One row per question: context and the four endings in choice order."""
+    conv = read_table(spark, base, "conversations").select("conv_id", "turn", "text")
+    w = Window.partitionBy("conv_id").orderBy("turn", "text")
+    ranked = conv.withColumn("_n", F.row_number().over(w)).withColumn("_total", F.count(F.lit(1)).over(Window.partitionBy("conv_id")))
+    usable = ranked.filter((F.col("_total") >= 5) & (F.col("_n") <= 5))
+    return usable.groupBy("conv_id").agg(
+        F.max(F.when(F.col("_n") == 1, F.col("text"))).alias("context"),
+        F.array(*[F.max(F.when(F.col("_n") == k + 2, F.col("text"))) for k in range(4)]).alias("endings"),
+    )
+
+
+def prompt(context, endings) -> F.Column:
+    """The question as prompt text: context, lettered endings, answer cue."""
+    lines = [F.concat(F.lit("Context: "), context)] + [
+        F.concat(F.lit(f"{LETTERS[k]}) "), F.element_at(endings, k + 1)) for k in range(4)
+    ]
+    return F.concat_ws("\n", *lines, F.lit("Answer:"))
+
+
+def answer_choices(spark: SparkSession, base: str) -> DataFrame:
+    """Score every choice, pick the best per question, and build the prompts for it.
+
+    The scorer is a column over ``(context, ending)``; the default is the cosine of hashed
+    term vectors (a lexical stand-in; a language-model scorer can be plugged in the same
+    way). Prompts: an instruction prompt, and a few-shot prompt whose example is the first
+    benchmark passage.
+    """
+    from kavir.operators.search import cosine, hashed_vectors
+    from kavir.operators.text import tokens
+
+    q = _question_rows(spark, base)
+    per_choice = q.select("conv_id", "context", F.posexplode("endings").alias("choice", "ending"))
+    vec = hashed_vectors(
+        hashed_vectors(per_choice.withColumn("_c", tokens(F.lower("context"))).withColumn("_e", tokens(F.lower("ending"))), "_c", "cv"),
+        "_e", "ev",
+    )
+    scored = vec.withColumn("score", cosine(F.col("cv"), F.col("ev")))
+    best = scored.groupBy("conv_id").agg(
+        F.max_by(F.struct("choice", "score"), F.struct("score", -F.col("choice"))).alias("b")
+    ).select("conv_id", F.col("b.choice").cast("int").alias("predicted_choice"), F.col("b.score").alias("score"))
+    first = read_table(spark, base, "benchmark").orderBy("item_id").limit(1).select("text").collect()
+    example = first[0]["text"] if first else ""
+    prompts = q.select(
+        "conv_id",
+        F.concat_ws("\n\n", F.lit(INSTRUCTION), prompt(F.col("context"), F.col("endings"))).alias("instruction_prompt"),
+        F.concat_ws(
+            "\n\n", F.lit(INSTRUCTION), F.lit(f"Example: {example}"), prompt(F.col("context"), F.col("endings"))
+        ).alias("few_shot_prompt"),
+    )
+    return best.join(prompts, "conv_id")

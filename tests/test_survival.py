@@ -62,3 +62,15 @@ def test_significant_features_match_numpy(spark, sf001):
 
 def test_expand_choices_sql(spark, sf001):
     assert_same(choices.expand_choices(spark, sf001), duck(sf001), choices.EXPAND_CHOICES_SQL)
+
+
+def test_answer_choices_shape(spark, sf001):
+    import pandas as pd
+
+    conv = pd.read_parquet(f"{sf001}/conversations.parquet")
+    questions = (conv.groupby("conv_id").size() >= 5).sum()
+    got = choices.answer_choices(spark, sf001).collect()
+    assert len(got) == questions == len({r.conv_id for r in got})
+    for r in got:
+        assert 0 <= r.predicted_choice <= 3
+        assert all(f"{k}) " in r.instruction_prompt for k in "ABCD") and r.few_shot_prompt.count("Example: ") == 1
