@@ -20,24 +20,22 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints, the same in every process.
 
-    Read from the running context, then from ``spark.checkpoint.dir``, else a folder under
-    ``spark.sql.warehouse.dir``. Jobs that write
-    intermediate tables, stream checkpoints or results put them under it, so an
-    executor loss never takes written state with it.
+    ``spark.checkpoint.dir`` is used as configured. ``SparkContext.getCheckpointDir`` is
+    not: Spark appends a random subfolder there for each process, so written state and
+    stream checkpoints would be lost to the next one. An application that only called
+    ``setCheckpointDir`` gets the folder it passed; with neither, a folder under
+    ``spark.sql.warehouse.dir`` is used. Spark's own checkpoint folder is set too when unset.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        # Unset: use a folder under the session's warehouse, storage the cluster shares.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
-        root = spark.sparkContext.getCheckpointDir()
+        if current:
+            return current.rstrip("/").rsplit("/", 1)[0]
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not current:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
