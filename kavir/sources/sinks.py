@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kavir.sources.tables import read_if_stored
+
 
 def save_result(df: DataFrame, path: str) -> None:
     """Replace the Parquet result at ``path`` (a rerun overwrites, never appends)."""
@@ -58,9 +60,6 @@ def append_new(incoming: DataFrame, path: str, key: str) -> None:
     never duplicates rows and a rerun after completion appends nothing.
     """
     spark = incoming.sparkSession
-    try:
-        existing = spark.read.parquet(path).select(key)
-    except Exception:
-        existing = None
-    fresh = incoming if existing is None else incoming.join(existing, key, "left_anti")
+    existing = read_if_stored(spark, path)
+    fresh = incoming if existing is None else incoming.join(existing.select(key), key, "left_anti")
     fresh.write.mode("append").parquet(path)
