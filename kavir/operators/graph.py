@@ -3,8 +3,8 @@
 Each round every node takes the smallest label among itself and its neighbours, then
 jumps to the label of its label (pointer jumping), which shortens long chains quickly.
 Each round's labels are checkpointed: the next round refers to them several times, so
-without cutting lineage the plan would double every round, and the loop stops when no label changes;
-reaching the round cap is an error rather than a silent partial answer.
+without cutting lineage the plan would double every round. Labels only ever fall, so the
+loop ends when none changes.
 """
 
 from __future__ import annotations
@@ -12,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 60
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes``: ``(g, node)``; ``edges``: ``(g, src, dst)`` (undirected). ``g`` scopes ids
@@ -25,7 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     both = edges.select("g", "src", "dst").unionByName(
         edges.select("g", F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "src"), ["g", "src"]).select(
             "g", F.col("dst").alias("node"), "label"
         )
@@ -40,7 +38,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def components_within_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
