@@ -56,6 +56,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("group_size"),
         F.min(F.struct((-F.col("chars")).alias("less"), F.col("doc_id").alias("keep_id"))).alias("best"),
     )
+    groups = staged(groups, "text_groups")  # read back, both sides of the join shuffle and a hot text can be split
     same = F.col("doc_id").eqNullSafe(F.col("best.keep_id")) & (F.col("chars") == -F.col("best.less"))
     grouped = suspects.join(groups, "text_sha256").select(
         "doc_id", F.col("best.keep_id").alias("keep_id"), "group_size", same.alias("kept"), "text_sha256"

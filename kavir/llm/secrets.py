@@ -185,6 +185,7 @@ def secret_report(docs: DataFrame, ledger_path: str) -> DataFrame:
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     found = found.select("blob", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+    found = staged(found, "blob_findings")  # read back, a blob with very many paths can be split in the join
     rows = versions.select(F.col("doc.doc_id").alias("doc_id"), "blob").join(found, "blob", "left")
     return rows.select(
         "doc_id",
