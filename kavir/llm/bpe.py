@@ -18,7 +18,7 @@ NO_RANK = np.int32(2**31 - 1)
 #: Longer pieces are merged one by one from a heap, whose cost is not quadratic in length.
 LONGEST_ROW = 256
 #: Cells of one matrix, which bounds its memory.
-MOST_CELLS = 1 << 21
+MOST_CELLS = 1 << 19
 
 
 class MergeTable:

@@ -17,8 +17,11 @@ import regex
 
 from kavir.llm import bpe
 
-#: Units a worker remembers, about 100 MB.
-MOST_KNOWN = 400_000
+#: Units a worker remembers, about 80 MB. Common ones come early; once full, the rest is
+#: encoded each time it occurs.
+MOST_KNOWN = 300_000
+#: Characters encoded at once.
+CHUNK = 1 << 21
 
 
 class Encoder:
@@ -39,17 +42,29 @@ class Encoder:
         raise NotImplementedError
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > MOST_KNOWN:
-            self.known.clear()
-        known, cut = self.known, [self.units(t) for t in texts]
-        found = [[*map(known.get, units)] for units in cut]
+        """The ids of each text, a few million characters at a time."""
+        out, start, size = [], 0, 0
+        for i, text in enumerate(texts):
+            size += len(text)
+            if size >= CHUNK or i + 1 == len(texts):
+                out += self._encode([self.units(t) for t in texts[start : i + 1]])
+                start, size = i + 1, 0
+        return out
+
+    def _encode(self, cut: list[list[str]]) -> list[bytes]:
+        ids_of = self.known.get
+        found = [[*map(ids_of, units)] for units in cut]
         new = {u for units, ids in zip(cut, found) if None in ids for u, x in zip(units, ids) if x is None}
         if new:
             split = {u: self.pieces(u) for u in new}
             pieces = list(dict.fromkeys(p for parts in split.values() for p in parts))
             ids = dict(zip(pieces, self.merges.merge([self.first_ids(p) for p in pieces])))
-            known.update((u, b"".join([ids[p] for p in parts])) for u, parts in split.items())
-            found = [[*map(known.get, units)] if None in ids else ids for units, ids in zip(cut, found)]
+            fresh = {u: b"".join([ids[p] for p in parts]) for u, parts in split.items()}
+            for units, ids in zip(cut, found):
+                if None in ids:
+                    ids[:] = [fresh[u] if x is None else x for u, x in zip(units, ids)]
+            if len(self.known) < MOST_KNOWN:
+                self.known.update(fresh)
         return [b"".join(ids) for ids in found]
 
 

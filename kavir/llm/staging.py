@@ -9,7 +9,8 @@ from kavir.sources import read_table
 
 
 def read_corpus(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """A stored table, with Arrow batches bounded by bytes so long texts fit a Python worker."""
+    """A stored table, with Arrow batches small enough for long texts in a Python worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
     return read_table(spark, base, table)
 
