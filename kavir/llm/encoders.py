@@ -13,6 +13,8 @@ import unicodedata
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from kavir.llm import bpe
@@ -32,7 +34,8 @@ class Encoder:
     def __init__(self) -> None:
         self.known: dict[str, bytes] = {}
 
-    def units(self, text: str) -> list[str]:
+    def units(self, texts: pa.Array) -> pa.Array:
+        """The units of each text, as an array of lists."""
         raise NotImplementedError
 
     def pieces(self, unit: str) -> list[str]:
@@ -47,25 +50,31 @@ class Encoder:
         for i, text in enumerate(texts):
             size += len(text)
             if size >= CHUNK or i + 1 == len(texts):
-                out += self._encode([self.units(t) for t in texts[start : i + 1]])
+                out += self._encode(self.units(pa.array(texts[start : i + 1], pa.string())))
                 start, size = i + 1, 0
         return out
 
-    def _encode(self, cut: list[list[str]]) -> list[bytes]:
-        ids_of = self.known.get
-        found = [[*map(ids_of, units)] for units in cut]
-        new = {u for units, ids in zip(cut, found) if None in ids for u, x in zip(units, ids) if x is None}
+    def _encode(self, cut: pa.Array) -> list[bytes]:
+        """Look up each distinct unit once, then lay out the ids of all units by number."""
+        numbered = cut.flatten().dictionary_encode()
+        units, number = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
+        ids = [*map(self.known.get, units)]
+        new = [u for u, x in zip(units, ids) if x is None]
         if new:
-            split = {u: self.pieces(u) for u in new}
-            pieces = list(dict.fromkeys(p for parts in split.values() for p in parts))
-            ids = dict(zip(pieces, self.merges.merge([self.first_ids(p) for p in pieces])))
-            fresh = {u: b"".join([ids[p] for p in parts]) for u, parts in split.items()}
-            for units, ids in zip(cut, found):
-                if None in ids:
-                    ids[:] = [fresh[u] if x is None else x for u, x in zip(units, ids)]
+            split = [self.pieces(u) for u in new]
+            pieces = list(dict.fromkeys(p for parts in split for p in parts))
+            merged = dict(zip(pieces, self.merges.merge([self.first_ids(p) for p in pieces])))
+            fresh = {u: b"".join([merged[p] for p in parts]) for u, parts in zip(new, split)}
+            ids = [fresh[u] if x is None else x for u, x in zip(units, ids)]
             if len(self.known) < MOST_KNOWN:
                 self.known.update(fresh)
-        return [b"".join(ids) for ids in found]
+        table = np.frombuffer(b"".join(ids), "<u4")
+        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        start, sizes = (np.cumsum(length) - length)[number], length[number]
+        ends = np.cumsum(sizes)
+        every = table[np.repeat(start - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        bounds = np.r_[0, ends][cut.offsets.to_numpy() - cut.offsets[0].as_py()].tolist()
+        return [every[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
 class ByteEncoder(Encoder):
@@ -77,11 +86,11 @@ class ByteEncoder(Encoder):
         self.find = regex.compile(pattern).findall
         self.cut = re.compile(r"(?<=\S)(?= )").split
 
-    def units(self, text: str) -> list[str]:
+    def units(self, texts: pa.Array) -> pa.Array:
         # A token never holds a space after another kind of character. Runs of spaces stay whole.
-        if "  " in text or "\0" in text:
-            return self.cut(text)
-        return text.replace(" ", "\0 ").split("\0")
+        if pc.any(pc.match_substring_regex(texts, "  |\\x00")).as_py():
+            return pa.array([self.cut(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        return pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
 
     def pieces(self, unit: str) -> list[str]:
         return self.find(unit)
@@ -104,8 +113,8 @@ class WordEncoder(Encoder):
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         self.find = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
 
-    def units(self, text: str) -> list[str]:
-        return text.replace("\n", " ").split(" ")
+    def units(self, texts: pa.Array) -> pa.Array:
+        return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
 
     def pieces(self, unit: str) -> list[str]:
         out = []

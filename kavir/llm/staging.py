@@ -22,5 +22,5 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     read instead of a recomputation. Every call takes a new folder.
     """
     path = work_dir(df.sparkSession, f"llm/{name}", fresh=True)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
