@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,3 +44,8 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """A folder for ``name`` under the checkpoint root; ``fresh`` adds a unique suffix."""
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{checkpoint_root(spark)}/kavir/{name}{suffix}"
+
+
+def input_tag(base: str) -> str:
+    """A short name for an input folder, which keeps the stored state of inputs apart."""
+    return hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:10]

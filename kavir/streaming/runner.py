@@ -8,7 +8,6 @@ source folder, so a rerun over the same input resumes and a new input starts fre
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from kavir.session import prepare, work_dir
+from kavir.session import input_tag, prepare, work_dir
 
 
 def stream_table(spark: SparkSession, base: str, name: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -39,8 +38,7 @@ def stream_table(spark: SparkSession, base: str, name: str, glob: str | None = N
 
 def stream_dir(spark: SparkSession, name: str, base: str) -> str:
     """Folder holding the sink and checkpoint of query ``name`` over source ``base``."""
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:10]
-    return work_dir(spark, f"streams/{name}/{tag}")
+    return work_dir(spark, f"streams/{name}/{input_tag(base)}")
 
 
 def batch_writer(path: str, fmt: str = "parquet"):
