@@ -1,8 +1,9 @@
 """Token counts that follow edits without encoding whole documents again.
 
 A document is cut into segments where no token can cross, and a binary tree holds sums of
-their characters and tokens. An edit finds its segments by walking down the tree, encodes
-only them and the neighbours whose boundary it may have changed, and updates the sums above.
+their characters and tokens. An edit finds its segments by walking down the tree and marks
+them and the neighbours whose boundary it may have changed. Only marked segments are encoded
+again, those of many documents together, and the sums above them updated.
 """
 
 from __future__ import annotations
@@ -22,28 +23,27 @@ _CUT = re.compile(r"(?<=\S)(?= )")
 
 
 class CountTree:
-    """Sums over segments: node 1 is the root, node i has children 2i and 2i + 1."""
+    """Sums over segments: node 1 is the root, node i has children 2i and 2i + 1.
 
-    def __init__(self, chars: list[int], tokens: list[int]):
-        self.chars, self.tokens, self.width = chars, tokens, len(chars) // 2
+    ``stale`` holds the leaves whose characters changed since their tokens were counted.
+    """
 
-    @classmethod
-    def build(cls, segments: list[str], counts: list[int]) -> CountTree:
-        width = 1 << max(1, len(segments) - 1).bit_length()
-        tree = cls([0] * 2 * width, [0] * 2 * width)
-        tree.replace(0, segments, counts)
-        return tree
+    def __init__(self, segments: list[str], counts: list[int]):
+        self.width = 1 << max(1, len(segments) - 1).bit_length()
+        self.chars, self.tokens = [0] * 2 * self.width, [0] * 2 * self.width
+        self.stale: set[int] = set()
+        self.put(self.chars, 0, [*map(len, segments)])
+        self.put(self.tokens, 0, counts)
 
-    def replace(self, first: int, segments: list[str], counts: list[int]) -> None:
-        """Set consecutive leaves and update the sums of the subtrees they lie in."""
+    def put(self, sums: list[int], first: int, values: list[int]) -> None:
+        """Set consecutive leaves of ``sums`` and update the subtrees they lie in."""
         a = first + self.width
-        b = a + len(segments)
-        self.chars[a:b], self.tokens[a:b] = map(len, segments), counts
+        b = a + len(values)
+        sums[a:b] = values
         a, b = a // 2, (b - 1) // 2
         while a:
             for i in range(a, b + 1):
-                self.chars[i] = self.chars[2 * i] + self.chars[2 * i + 1]
-                self.tokens[i] = self.tokens[2 * i] + self.tokens[2 * i + 1]
+                sums[i] = sums[2 * i] + sums[2 * i + 1]
             a, b = a // 2, b // 2
 
     def find(self, at: int) -> tuple[int, int]:
@@ -56,6 +56,16 @@ class CountTree:
                 node += 1
         return node - self.width, start
 
+    def part(self, leaf: int, text: str) -> str:
+        """The characters of ``text`` that the leaf holds."""
+        node, start = leaf + self.width, 0
+        size = self.chars[node]
+        while node > 1:
+            if node % 2:
+                start += self.chars[node - 1]
+            node //= 2
+        return text[start : start + size]
+
 
 def segments_of(text: str, size: int = SEGMENT) -> list[str]:
     """The text in segments of at least ``size`` characters, cut where no token can cross."""
@@ -70,8 +80,8 @@ def _count(encoder: ByteEncoder, segments: list[str]) -> list[int]:
     return [len(ids) // 4 for ids in encoder.encode(segments)]
 
 
-def edit(tree: CountTree, text: str, start: int, end: int, insert: str, encoder: ByteEncoder) -> tuple[str, int]:
-    """Replace ``text[start:end]``; returns the new text and how many characters were encoded."""
+def edit(tree: CountTree, text: str, start: int, end: int, insert: str) -> str:
+    """Replace ``text[start:end]`` and mark the leaves to be counted again; returns the new text."""
     first, a = tree.find(start)
     last, b = tree.find(max(start, end - 1))
     b += tree.chars[last + tree.width]
@@ -85,18 +95,30 @@ def edit(tree: CountTree, text: str, start: int, end: int, insert: str, encoder:
         last += 1
         b += tree.chars[last + tree.width]
     region, leaves = new[a : b + grown], last - first + 1
-    parts = segments_of(region, max(SEGMENT, -(-len(region) // leaves)))
-    parts += [""] * (leaves - len(parts))
-    tree.replace(first, parts, _count(encoder, parts))
-    return new, len(region)
+    sizes = [*map(len, segments_of(region, max(SEGMENT, -(-len(region) // leaves))))]
+    tree.put(tree.chars, first, sizes + [0] * (leaves - len(sizes)))
+    tree.stale.update(range(first, last + 1))
+    return new
+
+
+def recount(trees: list[CountTree], texts: list[str], encoder: ByteEncoder) -> list[int]:
+    """Encode the stale leaves of all trees at once; returns how many characters each had."""
+    stale = [sorted(tree.stale) for tree in trees]
+    parts = [tree.part(leaf, text) for tree, text, leaves in zip(trees, texts, stale) for leaf in leaves]
+    counts = iter(_count(encoder, parts))
+    for tree, leaves in zip(trees, stale):
+        for leaf in leaves:
+            tree.put(tree.tokens, leaf, [next(counts)])
+        tree.stale.clear()
+    return [sum(tree.chars[leaf + tree.width] for leaf in leaves) for tree, leaves in zip(trees, stale)]
 
 
 def count_edited(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataFrame:
     """Token counts of documents before and after their edits.
 
     ``docs`` has ``doc_id, text, edits``, the edits an array of ``start, end, insert`` in code
-    points, applied in order and clipped to the text. Null text counts as empty and null edits
-    as none. Returns ``doc_id, n_tokens, edited_tokens, encoded_chars, tokens``; ``tokens`` is
+    points, applied in order and clipped to the text. Null text counts as empty, null edits as
+    none, and a null position as 0. Returns ``doc_id, n_tokens, edited_tokens, encoded_chars, tokens``; ``tokens`` is
     the tree's sums after the edits and ``encoded_chars`` what the edits made it encode.
     """
 
@@ -106,19 +128,17 @@ def count_edited(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataF
             texts = [t or "" for t in b.column(1).to_pylist()]
             cut = [segments_of(t) for t in texts]
             counts = iter(_count(encoder, [s for segments in cut for s in segments]))
-            before, after, encoded, trees = [], [], [], []
-            for text, segments, edits in zip(texts, cut, b.column(2).to_pylist()):
-                tree, work = CountTree.build(segments, [next(counts) for _ in segments]), 0
-                before.append(tree.tokens[1])
+            trees = [CountTree(segments, [next(counts) for _ in segments]) for segments in cut]
+            before = [tree.tokens[1] for tree in trees]
+            for i, (tree, edits) in enumerate(zip(trees, b.column(2).to_pylist())):
                 for e in edits or ():
-                    start = min(max(e["start"], 0), len(text))
-                    text, n = edit(tree, text, start, min(max(e["end"], start), len(text)), e["insert"] or "", encoder)
-                    work += n
-                after.append(tree.tokens[1])
-                encoded.append(work)
-                trees.append(tree.tokens)
+                    start = min(max(e["start"] or 0, 0), len(texts[i]))
+                    end = min(max(e["end"] or 0, start), len(texts[i]))
+                    texts[i] = edit(tree, texts[i], start, end, e["insert"] or "")
+            encoded = recount(trees, texts, encoder)
+            after = [tree.tokens[1] for tree in trees]
             yield pa.record_batch(
-                [b.column(0), *(pa.array(x, pa.int64()) for x in (before, after, encoded)), pa.array(trees, pa.list_(pa.int32()))],
+                [b.column(0), *(pa.array(x, pa.int64()) for x in (before, after, encoded)), pa.array([t.tokens for t in trees], pa.list_(pa.int32()))],
                 ["doc_id", "n_tokens", "edited_tokens", "encoded_chars", "tokens"],
             )
 

@@ -14,16 +14,20 @@ TEXT = st.text(st.sampled_from("ab e's \n.1é"), max_size=60)
 
 
 @settings(max_examples=300, deadline=None)
-@given(TEXT, st.lists(st.tuples(st.integers(0, 60), st.integers(0, 30), TEXT), max_size=4))
-def test_edits(text, edits):
+@given(TEXT, st.lists(st.tuples(st.integers(0, 60), st.integers(0, 30), TEXT), max_size=4), st.booleans())
+def test_edits(text, edits, count_each):
     encoder = byte_encoder(read_ranks(), PATTERN)
     segments = token_counts.segments_of(text, 5)
-    tree = token_counts.CountTree.build(segments, [len(x) // 4 for x in encoder.encode(segments)])
+    tree = token_counts.CountTree(segments, [len(x) // 4 for x in encoder.encode(segments)])
     for start, length, insert in edits:
         start = min(start, len(text))
-        text, _ = token_counts.edit(tree, text, start, min(start + length, len(text)), insert, encoder)
+        text = token_counts.edit(tree, text, start, min(start + length, len(text)), insert)
         assert tree.chars[1] == len(text)
-        assert tree.tokens[1] == len(encoder.encode([text])[0]) // 4
+        if count_each:
+            token_counts.recount([tree], [text], encoder)
+            assert tree.tokens[1] == len(encoder.encode([text])[0]) // 4
+    token_counts.recount([tree], [text], encoder)
+    assert tree.tokens[1] == len(encoder.encode([text])[0]) // 4
 
 
 def test_documents(spark, odd_docs):
