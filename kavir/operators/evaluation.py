@@ -100,16 +100,15 @@ def confusion_matrix(preds: DataFrame) -> DataFrame:
 
 
 def classification_report(preds: DataFrame) -> DataFrame:
-    """Per-class, macro and weighted precision, recall and F1 (0 on zero division), accuracy."""
-    counts = confusion_matrix(preds)
-    classes_true = counts.groupBy(F.col("label").alias("cls")).agg(F.sum("count").alias("support"))
-    classes_pred = counts.groupBy(F.col("prediction").alias("cls")).agg(F.sum("count").alias("predicted"))
-    hits = counts.filter(F.col("label") == F.col("prediction")).select(F.col("label").alias("cls"), F.col("count").alias("tp"))
-    per = (
-        classes_true.join(classes_pred, "cls", "full")
-        .join(hits, "cls", "left")
-        .fillna(0, ["support", "predicted", "tp"])
-    )
+    """Per-class, macro and weighted precision, recall and F1 (0 on zero division), accuracy.
+
+    Missing labels and predictions form one class, null, in which nothing counts as right.
+    """
+    counts, none = confusion_matrix(preds), F.lit(0).cast("long")
+    hits = F.when(F.col("label") == F.col("prediction"), F.col("count")).otherwise(none)
+    as_label = counts.select(F.col("label").alias("cls"), F.col("count").alias("support"), none.alias("predicted"), hits.alias("tp"))
+    as_prediction = counts.select(F.col("prediction").alias("cls"), none.alias("support"), F.col("count").alias("predicted"), none.alias("tp"))
+    per = as_label.unionByName(as_prediction).groupBy("cls").agg(*[F.sum(c).alias(c) for c in ("support", "predicted", "tp")])
     prec = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(0.0)
     rec = F.when(F.col("support") > 0, F.col("tp") / F.col("support")).otherwise(0.0)
     per = per.withColumn("precision", prec).withColumn("recall", rec)

@@ -57,12 +57,22 @@ WIRE_SCHEMA = (
 ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
 
 
+def _one_value(body: Column) -> Column:
+    """Whether the text is one JSON value and nothing else: it then fits between two keys.
+
+    Spark's JSON functions stop reading after the first value, whatever follows.
+    """
+    framed = F.json_object_keys(F.concat(F.lit('{"value":'), body, F.lit(',"end":0}')))
+    return framed == F.array(F.lit("value"), F.lit("end"))
+
+
 def _parsed_ok(body: Column, rec: Column, ts: Column) -> Column:
     keys = F.json_object_keys(body)
     fields = F.array(*[F.lit(f) for f in PAYMENT_FIELDS])
     required = F.array(*[F.lit(f) for f in REQUIRED_FIELDS])
     cond = (
         keys.isNotNull()
+        & _one_value(body)
         & (F.size(F.array_except(keys, fields)) == 0)
         & (F.size(F.array_except(required, keys)) == 0)
         & rec[CORRUPT].isNull()
@@ -72,6 +82,10 @@ def _parsed_ok(body: Column, rec: Column, ts: Column) -> Column:
     )
     for f in REQUIRED_FIELDS:
         cond = cond & rec[f].isNotNull()
+    # Quoted texts such as "NaN" and "Infinity" are read as numbers, but aren't JSON numbers.
+    for number in (rec["amount"], rec["commission_amount"], rec["vat_amount"], rec["total_amount"],
+                   rec["location"]["lat"], rec["location"]["lng"]):
+        cond = cond & (F.abs(number) < float("inf"))
     return F.coalesce(cond, F.lit(False))
 
 

@@ -26,8 +26,8 @@ DEMAND_FEATURES = [
 
 
 def daily_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Per order date: number of orders and total order price."""
-    orders = read_table(spark, base, "orders")
+    """Per order date: number of orders and total order price. Orders without a date don't count."""
+    orders = read_table(spark, base, "orders").filter(F.col("o_orderdate").isNotNull())
     return orders.groupBy(F.to_date("o_orderdate").alias("date")).agg(
         F.count(F.lit(1)).alias("demand"), F.sum("o_totalprice").alias("close")
     )

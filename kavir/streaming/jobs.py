@@ -119,12 +119,12 @@ def velocity_alerts_stream(spark: SparkSession, base: str, glob: str | None = No
 def amount_alerts_stream(spark: SparkSession, base: str, glob: str | None = None, factor: float = 10.0) -> DataFrame:
     """Payments above ten times the customer's profiled mean (stream-static join).
 
-    Repeated deliveries are dropped within a one-day horizon, longer than any arrival
-    delay in the log, so no row is dropped as late.
+    The rule needs no state, so a row is never too late; repeated deliveries are dropped
+    when the sink is read.
     """
     folder = stream_dir(spark, "amount_alerts", base + (glob or ""))
     profiles = read_table(spark, base, "customer_profiles")
-    stream = alerts.amount_alerts(_deduped_stream(spark, base, "1 day", glob), profiles, factor)
+    stream = alerts.amount_alerts(stream_table(spark, base, "payments", glob=glob), profiles, factor)
     run_available(stream, batch_writer(f"{folder}/sink"), f"{folder}/checkpoint")
     emitted = read_sink(spark, f"{folder}/sink", stream.schema)
     return emitted.dropDuplicates(["transaction_id"])
@@ -167,17 +167,16 @@ def fraud_alert_stream(spark: SparkSession, base: str, glob: str | None = None)
 
 
 def live_volume(spark: SparkSession, base: str, glob: str | None = None) -> DataFrame:
-    """Payments per minute in update mode; minutes without payments are filled on read."""
+    """Payments per minute, however late they arrive; empty minutes are filled in.
+
+    The stream stores each delivery's id and time. Repeated deliveries are dropped and
+    minutes counted when the sink is read, so no state can expire.
+    """
     folder = stream_dir(spark, "live_volume", base + (glob or ""))
-    stream = alerts.minute_counts(_deduped_stream(spark, base, "1 day", glob))
-    run_available(stream, batch_writer(f"{folder}/sink"), f"{folder}/checkpoint", mode="update")
-    schema = "minute_start timestamp, payments long, batch_id long"
-    try:
-        updates = spark.read.schema(schema).parquet(f"{folder}/sink")
-    except Exception:
-        updates = spark.createDataFrame([], schema)
-    latest = updates.groupBy("minute_start").agg(F.max_by("payments", "batch_id").alias("payments"))
-    return alerts.fill_minutes(latest)
+    stream = stream_table(spark, base, "payments", glob=glob).select("transaction_id", "timestamp")
+    run_available(stream, batch_writer(f"{folder}/sink"), f"{folder}/checkpoint")
+    deliveries = read_sink(spark, f"{folder}/sink", stream.schema)
+    return alerts.fill_minutes(alerts.minute_counts(deliveries.dropDuplicates(["transaction_id"])))
 
 
 def validate_payment_stream(spark: SparkSession, base: str, glob: str | None = None) -> DataFrame:

@@ -22,18 +22,20 @@ from kavir.session import input_tag, prepare, work_dir
 def stream_table(spark: SparkSession, base: str, name: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stream table ``name`` stored under ``base`` in file order.
 
-    Files are those matching ``glob`` (default ``<name>.parquet``, the stored table; a
-    folder of ``<name>-*.parquet`` files streams in several batches). The schema is read
-    from those files once; ``max_files`` bounds files per batch.
+    The table is ``<name>.parquet``, one file or a folder of part files; with ``glob``, the
+    files under ``base`` that match it. The schema is read once; ``max_files`` bounds files
+    per batch.
     """
     prepare(spark)
     max_files = max_files or int(spark.conf.get("kavir.stream.maxFilesPerTrigger", "0") or 0)
-    pattern = glob or f"{name}.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(base).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    # A stream takes a single file only through a pattern, so the name is one with one choice.
+    path = base if glob else f"{base.rstrip('/')}/{{{name}}}.parquet"
+    options = {"pathGlobFilter": glob} if glob else {}
+    schema = spark.read.options(**options).parquet(path).schema
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base)
+    return reader.parquet(path)
 
 
 def stream_dir(spark: SparkSession, name: str, base: str) -> str:
