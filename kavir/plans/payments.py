@@ -316,3 +316,69 @@ FROM hg LEFT JOIN h USING (b)
 UNION ALL
 SELECT 'day', dg.b, NULL, coalesce(d.n, 0) FROM dg LEFT JOIN d USING (b)
 """
+
+
+def top_merchants(spark: SparkSession, base: str) -> DataFrame:
+    """The five merchants with the most payments."""
+    return pay.top_merchants(deduped(spark, base))
+
+
+TOP_MERCHANTS_SQL = f"""
+WITH {DEDUPED_PAYMENTS_SQL},
+m AS (
+  SELECT merchant_id, count(*) AS transaction_count, sum(amount) AS total_amount,
+         first(merchant_category ORDER BY ts, transaction_id) AS merchant_category
+  FROM tx GROUP BY merchant_id
+)
+SELECT CAST(row_number() OVER (ORDER BY transaction_count DESC, merchant_id) AS INTEGER) AS rank, m.*
+FROM m ORDER BY rank LIMIT 5
+"""
+
+
+def top_customers(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty customers with the most payments."""
+    return pay.top_customers(deduped(spark, base))
+
+
+TOP_CUSTOMERS_SQL = f"""
+WITH {DEDUPED_PAYMENTS_SQL},
+c AS (
+  SELECT customer_id, count(*) AS transaction_count,
+         trim(first(customer_type ORDER BY ts, transaction_id)) AS customer_type
+  FROM tx GROUP BY customer_id
+)
+SELECT CAST(row_number() OVER (ORDER BY transaction_count DESC, customer_id) AS INTEGER) AS rank, c.*
+FROM c ORDER BY rank LIMIT 20
+"""
+
+
+def customer_daily_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty customers who pay most often on the days they pay at all."""
+    return pay.customer_daily_frequency(deduped(spark, base))
+
+
+CUSTOMER_DAILY_FREQUENCY_SQL = f"""
+WITH {DEDUPED_PAYMENTS_SQL},
+c AS (
+  SELECT customer_id, count(DISTINCT CAST(ts AS DATE)) AS active_days,
+         count(*) / count(DISTINCT CAST(ts AS DATE)) AS avg_daily_transactions
+  FROM tx GROUP BY customer_id
+)
+SELECT CAST(row_number() OVER (ORDER BY avg_daily_transactions DESC, customer_id) AS INTEGER) AS rank, c.*
+FROM c ORDER BY rank LIMIT 20
+"""
+
+
+def hourly_customer_types(spark: SparkSession, base: str) -> DataFrame:
+    """How many payments each customer type makes in each hour of the log."""
+    return pay.hourly_customer_types(deduped(spark, base))
+
+
+HOURLY_CUSTOMER_TYPES_SQL = f"""
+WITH {DEDUPED_PAYMENTS_SQL},
+p AS (SELECT timezone('UTC', date_trunc('hour', ts)) AS hour, trim(customer_type) AS customer_type FROM tx)
+SELECT h.hour, t.customer_type, count(p.hour) AS transaction_count
+FROM (SELECT DISTINCT hour FROM p) h CROSS JOIN (SELECT DISTINCT customer_type FROM p) t
+LEFT JOIN p ON p.hour = h.hour AND p.customer_type IS NOT DISTINCT FROM t.customer_type
+GROUP BY h.hour, t.customer_type
+"""

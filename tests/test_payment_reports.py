@@ -31,6 +31,10 @@ CASES = [
     (jobs.transaction_spikes, jobs.TRANSACTION_SPIKES_SQL),
     (jobs.business_hours_violations, jobs.BUSINESS_HOURS_VIOLATIONS_SQL),
     (jobs.volume_series, jobs.VOLUME_SERIES_SQL),
+    (jobs.top_merchants, jobs.TOP_MERCHANTS_SQL),
+    (jobs.top_customers, jobs.TOP_CUSTOMERS_SQL),
+    (jobs.customer_daily_frequency, jobs.CUSTOMER_DAILY_FREQUENCY_SQL),
+    (jobs.hourly_customer_types, jobs.HOURLY_CUSTOMER_TYPES_SQL),
 ]
 
 
