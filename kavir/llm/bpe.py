@@ -57,35 +57,41 @@ class MergeTable:
             todo = todo[(held != keys[todo]) & (held != -1)]
         return slots.reshape(left.shape)
 
-    def merge(self, pieces: list[np.ndarray]) -> list[bytes]:
-        """The ids of each piece after all merges, as little-endian unsigned 32-bit integers."""
-        out: list[bytes] = [b""] * len(pieces)
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        for i in np.flatnonzero(lengths > LONGEST_ROW):
-            out[i] = self._merge_long(pieces[i].tolist())
-        short = np.flatnonzero((lengths > 0) & (lengths <= LONGEST_ROW))
-        width = np.where(lengths <= 16, -(-lengths // 2) * 2, 1 << np.ceil(np.log2(np.maximum(lengths, 1))).astype(int))
+    def merge(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids after all merges, and how many each piece has.
+
+        Both in and out, the ids of all pieces lie one after the other.
+        """
+        starts, out, left = np.cumsum(sizes) - sizes, ids.astype(np.int32), sizes.copy()
+        for i in np.flatnonzero(sizes > LONGEST_ROW):
+            row = self._merge_long(out[starts[i] : starts[i] + sizes[i]].tolist())
+            out[starts[i] : starts[i] + len(row)], left[i] = row, len(row)
+        short = np.flatnonzero((sizes > 1) & (sizes <= LONGEST_ROW))
+        width = np.where(sizes <= 16, -(-sizes // 2) * 2, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(int))
         for w in np.unique(width[short]):
             bucket = short[width[short] == w]
             step = max(1, MOST_CELLS // int(w))
             for a in range(0, len(bucket), step):
-                self._merge_rows(pieces, lengths, bucket[a : a + step], int(w), out)
-        return out
+                self._merge_rows(out, starts, left, bucket[a : a + step], int(w))
+        return out[np.arange(len(out)) - np.repeat(starts, sizes) < np.repeat(left, sizes)], left
 
-    def _merge_rows(self, pieces, lengths, rows: np.ndarray, width: int, out: list[bytes]) -> None:
-        own = lengths[rows]
+    def _merge_rows(self, out: np.ndarray, starts: np.ndarray, left: np.ndarray, rows: np.ndarray, width: int) -> None:
+        """Merge pieces ``rows`` in place: their ids in ``out`` and their counts in ``left``."""
+        own = left[rows]
         ids = np.full((len(rows), width), -1, np.int32)
-        ids[np.arange(width) < own[:, None]] = np.concatenate([pieces[i] for i in rows])
-        slot = self.find(ids[:, :-1], ids[:, 1:]) if width > 1 else np.zeros((len(rows), 0), np.int64)
+        held = np.arange(width) < own[:, None]
+        ids[held] = out[(starts[rows, None] + np.arange(width))[held]]
+        slot = self.find(ids[:, :-1], ids[:, 1:])
         rank = self.ranks[slot]
         while len(rows):
-            best = rank.argmin(1) if rank.shape[1] else np.zeros(len(rows), np.int64)
             line = np.arange(len(rows))
+            best = rank.argmin(1) if rank.shape[1] else np.zeros(len(rows), np.int64)
             more = rank[line, best] != NO_RANK if rank.shape[1] else np.zeros(len(rows), bool)
             if not more.all():
-                flat, ends = ids[~more].astype("<u4"), own[~more]
-                for i, row, n in zip(rows[~more].tolist(), flat, ends.tolist()):
-                    out[i] = row[:n].tobytes()
+                done = rows[~more]
+                held = np.arange(ids.shape[1]) < own[~more, None]
+                out[(starts[done, None] + np.arange(ids.shape[1]))[held]] = ids[~more][held]
+                left[done] = own[~more]
                 rows, own, ids, slot, rank, best = rows[more], own[more], ids[more], slot[more], rank[more], best[more]
                 line = np.arange(len(rows))
                 if not len(rows):
@@ -105,7 +111,7 @@ class MergeTable:
                     slot[ok, at] = self.find(ids[ok, at], ids[ok, at + 1])
                     rank[ok, at] = self.ranks[slot[ok, at]]
 
-    def _merge_long(self, ids: list[int]) -> bytes:
+    def _merge_long(self, ids: list[int]) -> list[int]:
         """One long piece: its pairs wait in a heap by rank, then position."""
         n = len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -127,7 +133,7 @@ class MergeTable:
                     rank = int(self.ranks[self.find(np.array([ids[left]]), np.array([ids[right]]))[0]])
                     if rank != NO_RANK:
                         heapq.heappush(heap, (rank, left, ids[left], ids[right]))
-        return np.array([x for x in ids if x >= 0], "<u4").tobytes()
+        return [x for x in ids if x >= 0]
 
 
 def _table(merges: Iterable[tuple[int, int, int, int]]) -> MergeTable:

@@ -11,6 +11,7 @@ import json
 import re
 import unicodedata
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,22 +27,41 @@ MOST_KNOWN = 300_000
 CHUNK = 1 << 21
 
 
+def take_runs(ids: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``which`` of ``ids`` one after the other, and the bounds between them."""
+    first, length = (np.cumsum(sizes) - sizes)[which], sizes[which]
+    bounds = np.r_[0, np.cumsum(length)]
+    return ids[np.repeat(first - bounds[:-1], length) + np.arange(bounds[-1])], bounds
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts one after the other, and how many each has."""
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    return np.frombuffer("".join(texts.to_pylist()).encode(), np.uint8), sizes
+
+
 class Encoder:
-    """Encodes texts from units; subclasses say how texts are cut and pieces begin."""
+    """Encodes texts from units; subclasses say how texts are cut and pieces begin.
+
+    The ids of the units in ``known`` lie one after the other in ``ids``, ``sizes`` of each.
+    """
 
     merges: bpe.MergeTable
 
     def __init__(self) -> None:
-        self.known: dict[str, bytes] = {}
+        self.known = pa.array([], pa.string())
+        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def units(self, texts: pa.Array) -> pa.Array:
         """The units of each text, as an array of lists."""
         raise NotImplementedError
 
-    def pieces(self, unit: str) -> list[str]:
+    def pieces(self, units: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """What is merged by itself, for all units one after the other, and how many each has."""
         raise NotImplementedError
 
-    def first_ids(self, piece: str) -> np.ndarray:
+    def first_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces before merging, and how many each has."""
         raise NotImplementedError
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -57,24 +77,28 @@ class Encoder:
     def _encode(self, cut: pa.Array) -> list[bytes]:
         """Look up each distinct unit once, then lay out the ids of all units by number."""
         numbered = cut.flatten().dictionary_encode()
-        units, number = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
-        ids = [*map(self.known.get, units)]
-        new = [u for u, x in zip(units, ids) if x is None]
-        if new:
-            split = [self.pieces(u) for u in new]
-            pieces = list(dict.fromkeys(p for parts in split for p in parts))
-            merged = dict(zip(pieces, self.merges.merge([self.first_ids(p) for p in pieces])))
-            fresh = {u: b"".join([merged[p] for p in parts]) for u, parts in zip(new, split)}
-            ids = [fresh[u] if x is None else x for u, x in zip(units, ids)]
+        units = numbered.dictionary
+        place = pc.fill_null(pc.index_in(units, self.known), -1).to_numpy().astype(np.int64)
+        unseen = place < 0
+        ids, sizes = self.ids, self.sizes
+        if unseen.any():
+            new = units.filter(pa.array(unseen))
+            place[unseen] = len(sizes) + np.arange(len(new))
+            fresh = self._merged(new)
+            ids, sizes = np.concatenate([ids, fresh[0]]), np.concatenate([sizes, fresh[1]])
             if len(self.known) < MOST_KNOWN:
-                self.known.update(fresh)
-        table = np.frombuffer(b"".join(ids), "<u4")
-        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        start, sizes = (np.cumsum(length) - length)[number], length[number]
-        ends = np.cumsum(sizes)
-        every = table[np.repeat(start - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        bounds = np.r_[0, ends][cut.offsets.to_numpy() - cut.offsets[0].as_py()].tolist()
-        return [every[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+                self.known, self.ids, self.sizes = pa.concat_arrays([self.known, new]), ids, sizes
+        every, bounds = take_runs(ids, sizes, place[numbered.indices.to_numpy()])
+        every = every.astype("<u4", copy=False)
+        ends = bounds[cut.offsets.to_numpy() - cut.offsets[0].as_py()].tolist()
+        return [every[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+
+    def _merged(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units, and how many each has; equal pieces are merged once."""
+        pieces, counts = self.pieces(units)
+        numbered = pieces.dictionary_encode()
+        ids, bounds = take_runs(*self.merges.merge(*self.first_ids(numbered.dictionary)), numbered.indices.to_numpy())
+        return ids, np.diff(bounds[np.r_[0, np.cumsum(counts)]])
 
 
 class ByteEncoder(Encoder):
@@ -92,11 +116,13 @@ class ByteEncoder(Encoder):
             return pa.array([self.cut(t) for t in texts.to_pylist()], pa.list_(pa.string()))
         return pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
 
-    def pieces(self, unit: str) -> list[str]:
-        return self.find(unit)
+    def pieces(self, units: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        found = [*map(self.find, units.to_pylist())]
+        return pa.array(chain.from_iterable(found), pa.string()), np.fromiter(map(len, found), np.int64, len(found))
 
-    def first_ids(self, piece: str) -> np.ndarray:
-        return self.byte_ids[np.frombuffer(piece.encode(), np.uint8)]
+    def first_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, sizes = bytes_of(pieces)
+        return self.byte_ids[data], sizes
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -109,30 +135,36 @@ class WordEncoder(Encoder):
         super().__init__()
         self.merges, self.inner, self.last = bpe.load_word_merges(definition)
         spec = json.loads(definition)
-        self.special = {t["content"]: np.array([t["id"]], np.int32) for t in spec["added_tokens"]}
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
-        self.find = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        # No unit holds a line feed and no piece white space, so line feeds can mark where units end.
+        self.find = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + r"|\n").findall
 
     def units(self, texts: pa.Array) -> pa.Array:
         return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
 
-    def pieces(self, unit: str) -> list[str]:
+    def pieces(self, units: pa.Array) -> tuple[pa.Array, np.ndarray]:
         out = []
-        for i, part in enumerate(self.split_special(unit)):
+        for i, part in enumerate(self.split_special("\n".join([*units.to_pylist(), ""]))):
             if i % 2:
                 out.append(part)
             else:  # lower case character by character: a final sigma is not special
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
                 out += self.find(part.lower())
-        return out
-
-    def first_ids(self, piece: str) -> np.ndarray:
-        if piece in self.special:
-            return self.special[piece]
-        data = np.frombuffer(piece.encode(), np.uint8)
-        ids = self.inner[data]
-        ids[-1] = self.last[data[-1]]
-        return ids
+        found = pa.array(out, pa.string())
+        end = pc.equal(found, "\n")
+        return found.filter(pc.invert(end)), np.diff(np.flatnonzero(end), prepend=-1) - 1
+
+    def first_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, sizes = bytes_of(pieces)
+        ids, ends = self.inner[data], np.cumsum(sizes)
+        ids[ends - 1] = self.last[data[ends - 1]]
+        keep = np.ones(len(ids), bool)
+        for text, token in self.special.items():
+            if (i := pieces.index(text).as_py()) >= 0:  # one id for the whole piece
+                keep[ends[i] - len(text) + 1 : ends[i]] = False
+                ids[ends[i] - len(text)], sizes[i] = token, 1
+        return ids[keep], sizes
 
 
 @lru_cache(maxsize=1)
