@@ -108,8 +108,8 @@ def _meetings(prints: DataFrame) -> DataFrame:
     return prints.select("fp").mapInArrow(replicate, "anchor long, fp long")
 
 
-def spanning_links(prints: np.ndarray, most_bits: int = MOST_BITS) -> list[tuple[int, int]]:
-    """Links that connect what the group's near fingerprints connect, one fewer than members.
+def star_links(prints: np.ndarray, most_bits: int = MOST_BITS) -> list[tuple[int, int]]:
+    """``(smallest, member)`` for all members of what the group's near fingerprints connect.
 
     Each fingerprint is compared with those not reached yet, so a dense group costs little
     more than its size and never yields all of its pairs.
@@ -117,14 +117,17 @@ def spanning_links(prints: np.ndarray, most_bits: int = MOST_BITS) -> list[tuple
     links, rest = [], prints
     while len(rest) > 1:
         reached, rest = [int(rest[0])], rest[1:]
+        members = list(reached)
         while reached and len(rest):
             x = reached.pop()
             near = np.bitwise_count((rest ^ np.int64(x)).view(np.uint64)) <= most_bits
             if near.any():
                 found = rest[near].tolist()
-                links += [(x, y) for y in found]
+                members += found
                 reached += found
                 rest = rest[~near]
+        smallest = min(members)
+        links += [(smallest, x) for x in members if x != smallest]
     return links
 
 
@@ -136,9 +139,10 @@ def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.diff(np.r_[starts, len(fp)])
         two = starts[sizes == 2]
         near = np.bitwise_count((fp[two] ^ fp[two + 1]).view(np.uint64)) <= MOST_BITS
-        src, dst = [fp[two[near]]], [fp[two[near] + 1]]
+        pair = fp[two[near]], fp[two[near] + 1]
+        src, dst = [np.minimum(*pair)], [np.maximum(*pair)]
         for a, n in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-            if found := spanning_links(fp[a : a + n]):
+            if found := star_links(fp[a : a + n]):
                 pairs = np.array(found, np.int64)
                 src.append(pairs[:, 0])
                 dst.append(pairs[:, 1])
@@ -158,7 +162,12 @@ def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_links(prints: DataFrame) -> DataFrame:
-    """``src, dst``: links that connect all distinct fingerprints at three bits or fewer."""
+    """``src, dst``: links that connect all distinct fingerprints at three bits or fewer.
+
+    A fingerprint may meet the same group at many anchors and be linked to another smallest
+    member at each. It keeps the first of these, and the others are linked to that one, which
+    leaves about one link a fingerprint.
+    """
     met = staged(_meetings(prints), "simhash_meetings")
     crowded = met.groupBy("anchor").count().filter(F.col("count") > LARGEST_BLOCK)
     # At most 34 rows per fingerprint over LARGEST_BLOCK: a table small enough to broadcast.
@@ -171,10 +180,16 @@ def near_links(prints: DataFrame) -> DataFrame:
         lambda other: F.least(block, other) * F.col("parts") + F.greatest(block, other),
     )
     groups = met.select("anchor", F.explode(pairs).alias("blocks"), "fp")
-    return (
+    stars = (
         groups.repartition("anchor", "blocks")
         .sortWithinPartitions("anchor", "blocks")
         .mapInArrow(_group_links, "src long, dst long")
+    )
+    met_by = stars.groupBy("dst").agg(F.array_sort(F.collect_set("src")).alias("all"))
+    others = met_by.select("all").filter(F.size("all") > 1).distinct()
+    return (
+        met_by.select(F.col("all")[0].alias("src"), "dst")
+        .unionByName(others.select(F.col("all")[0].alias("src"), F.explode(F.slice("all", 2, F.size("all"))).alias("dst")))
         .distinct()
     )
 
