@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kavir.operators import history, payments as pay, temporal
+from kavir.session import input_tag, work_dir
 from kavir.sources import read_table
+from kavir.sources.sinks import stored_result
 
 # Deduplicated payment log with a UTC wall-clock timestamp, shared by the DuckDB statements.
 DEDUPED_PAYMENTS_SQL = """
@@ -213,8 +215,8 @@ FROM tx GROUP BY ALL
 
 
 def customer_profiles_build(spark: SparkSession, base: str) -> DataFrame:
-    """Per-customer spending profiles for the amount alert rule."""
-    return history.customer_profiles(deduped(spark, base))
+    """Per-customer spending profiles for the amount alert rule, stored; a rerun replaces them."""
+    return stored_result(history.customer_profiles(deduped(spark, base)), work_dir(spark, f"customer_profiles/{input_tag(base)}"))
 
 
 CUSTOMER_PROFILES_BUILD_SQL = f"""
@@ -227,12 +229,13 @@ FROM tx GROUP BY customer_id
 
 
 def retain_recent_payments(spark: SparkSession, base: str) -> DataFrame:
-    """Payments newer than 24 hours before 2026-03-29.
+    """Payments newer than 24 hours before 2026-03-29, stored; a rerun replaces them.
 
     Copies of a transaction are identical, so the time filter runs before deduplication,
     where it reaches the Parquet scan.
     """
-    return pay.dedupe_payments(history.retain_recent(read_table(spark, base, "payments")))
+    recent = pay.dedupe_payments(history.retain_recent(read_table(spark, base, "payments")))
+    return stored_result(recent, work_dir(spark, f"recent_payments/{input_tag(base)}"))
 
 
 RETAIN_RECENT_PAYMENTS_SQL = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kavir.sources.tables import read_if_stored
 
@@ -13,6 +14,12 @@ def save_result(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def stored_result(df: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet result at ``path`` and return it read back."""
+    save_result(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def count_written(spark: SparkSession, path: str) -> int:
     """Rows of a written Parquet result; answered from file footers, not a recompute."""
     return spark.read.parquet(path).count()
@@ -43,9 +50,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
 
 
+#: Message times keep their microseconds.
+_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def to_messages(df: DataFrame) -> DataFrame:
     """One JSON message per row in a ``value`` column, nulls kept as JSON nulls."""
-    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("value"))
+    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false", **_TIMES}).alias("value"))
 
 
 def write_messages(df: DataFrame, path: str) -> None:
@@ -53,6 +64,11 @@ def write_messages(df: DataFrame, path: str) -> None:
     to_messages(df).write.mode("overwrite").text(path)
 
 
+def read_messages(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`write_messages` wrote at ``path``."""
+    return spark.read.text(path).select(F.from_json("value", schema, _TIMES).alias("row")).select("row.*")
+
+
 def append_new(incoming: DataFrame, path: str, key: str) -> None:
     """Append only rows whose ``key`` is not stored at ``path`` yet (resume without redoing).
 

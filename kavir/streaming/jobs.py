@@ -22,6 +22,7 @@ from kavir.operators import validation as v
 from kavir.operators.payments import dedupe_payments
 from kavir.plans.validation import routed_result
 from kavir.sources import read_table
+from kavir.sources.sinks import read_messages, write_messages
 from kavir.streaming.geo_state import OUTPUT_SCHEMA, STATE_SCHEMA, geo_state_function
 from kavir.streaming.runner import (
     batch_writer,
@@ -159,11 +160,18 @@ def geo_alerts_stream(
 
 
 def fraud_alert_stream(spark: SparkSession, base: str, glob: str | None = None) -> DataFrame:
-    """One alert feed of the three rules; each rule runs as its own query and checkpoint."""
+    """One alert feed of the three rules; each rule runs as its own query and checkpoint.
+
+    The feed is written as one JSON message per alert, from the rules' own sinks: a restart
+    replaces it, so no alert is lost or repeated.
+    """
     velocity = velocity_alerts_stream(spark, base, glob)
     geo = geo_alerts_stream(spark, base, glob)
     amount = amount_alerts_stream(spark, base, glob)
-    return alerts.fraud_feed(velocity, geo.withColumn("distance_km", F.col("raw_distance_km")), amount)
+    feed = alerts.fraud_feed(velocity, geo.withColumn("distance_km", F.col("raw_distance_km")), amount)
+    sink = f"{stream_dir(spark, 'fraud_alerts', base + (glob or ''))}/messages"
+    write_messages(feed, sink)
+    return read_messages(spark, sink, feed.schema)
 
 
 def live_volume(spark: SparkSession, base: str, glob: str | None = None) -> DataFrame:
