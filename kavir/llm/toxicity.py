@@ -3,6 +3,8 @@
 Only whole documents are labelled. Each sentence gets a probability from the words in it,
 and a document is toxic when any sentence is: the sentences combine by noisy-or. Training
 on document labels therefore also learns which sentences offend, and they are reported.
+Sentences without learned evidence count for nothing, and a long text scores as its worst
+passage does, so no text is toxic for its length.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from kavir.llm.staging import read_corpus
 #: Labelled documents of each class that the model is fitted on, at most.
 MOST_TOXIC, MOST_CLEAN = 2000, 4000
 THRESHOLD = 0.7
+#: Neighbouring sentences whose evidence adds up. Over a whole book, stray words would.
+PASSAGE = 100
 BUCKETS = 1 << 18
 STEPS = 100
 #: Standard deviations by which a feature must exceed its chance count in toxic documents.
@@ -54,17 +58,25 @@ class SentenceModel(dict):
         return value
 
     def sentence_scores(self, tokens: list[str]) -> np.ndarray:
-        """The probability of each sentence; sentences without words are left out."""
+        """The probability of each sentence, 0 if no word in it speaks for toxicity.
+
+        Sentences without words are left out.
+        """
         values = np.fromiter(map(self.__getitem__, tokens), np.float64, len(tokens))
         ends = np.isnan(values)
         sentence = np.cumsum(ends)[~ends]
         if not len(sentence):
             return np.zeros(0)
         starts = np.flatnonzero(np.r_[True, sentence[1:] != sentence[:-1]])
-        return 1 / (1 + np.exp(-np.clip(np.add.reduceat(values[~ends], starts) + self.bias, -30, 30)))
+        evidence = np.add.reduceat(values[~ends], starts)
+        return np.where(evidence > 0, 1 / (1 + np.exp(-np.clip(evidence + self.bias, -30, 30))), 0.0)
 
     def score(self, text: str) -> float:
-        return float(-np.expm1(np.log1p(-np.minimum(self.sentence_scores(_WORDS.findall(text.lower())), 1 - 1e-12)).sum()))
+        """The noisy-or of the sentences in the worst passage."""
+        scores = self.sentence_scores(_WORDS.findall(text.lower()))
+        total = np.append(0.0, np.cumsum(-np.log1p(-np.minimum(scores, 1 - 1e-12))))
+        worst = total[-1] if len(scores) <= PASSAGE else (total[PASSAGE:] - total[:-PASSAGE]).max()
+        return float(-np.expm1(-worst))
 
     def offending(self, text: str) -> list[dict]:
         """Spans of the sentences more likely toxic than not, in code points."""
@@ -81,7 +93,7 @@ def fit(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, float]:
 
     Only features far more common in toxic documents than chance allows take part, so rare
     words are not learned by heart. The rest is full-batch Adam on the log loss of the
-    noisy-or. Without both classes the weights stay zero and every sentence counts as clean.
+    noisy-or. Without both classes the weights stay zero and every text scores 0.
     """
     weights, bias = np.zeros(BUCKETS), -6.0
     if len(set(labels.tolist())) < 2:

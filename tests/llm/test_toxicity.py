@@ -35,6 +35,22 @@ def test_offending_sentence_is_found():
     assert [text[s["start"] : s["end"]] for s in model.offending(text)] == [" You dunce"]
 
 
+@pytest.mark.parametrize("n_sentences", [1000, 20_000])
+def test_long_clean_text_stays_clean(spark, n_sentences):
+    # Invented sentences; "grim" is weak evidence, "dunce" is strong.
+    weights = np.zeros(toxicity.BUCKETS)
+    weights[toxicity.word_features("grim")[0]], weights[toxicity.word_features("dunce")[0]] = 5, 12
+    model = toxicity.SentenceModel(weights, -6.6)
+    sentences = ["We walk home." if i % 200 else "A grim day." for i in range(n_sentences)]
+    assert 0 < model.score("A grim day.") and model.score(" ".join(sentences)) < toxicity.THRESHOLD
+    sentences[n_sentences // 2 + 1] = "You are a dunce."
+    assert model.score(" ".join(sentences)) >= toxicity.THRESHOLD
+    untrained = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    docs = spark.createDataFrame([(1, " ".join(sentences))], "doc_id long, text string")
+    assert toxicity.score_documents(docs, untrained).first().score == 0
+    assert toxicity.drop_toxic(docs, untrained).count() == 1
+
+
 def test_odd_rows(spark, odd_docs):
     labels = spark.createDataFrame([(1, 1), (2, 0), (None, 1), (3, None)], "doc_id long, toxic int")
     rows = toxicity.score_documents(odd_docs, labels).collect()
