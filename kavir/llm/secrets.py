@@ -37,6 +37,16 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+#: A private key from its BEGIN line through its END line. Where the END line is missing, the
+#: key ends with its last base64 line; a long run of base64 counts wherever its line ends.
+#: Repeated groups are possessive, which Java matches without recursion.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):\s*+\S++)*+"
+    r"(?:\s*+(?:[A-Za-z0-9+/=\\]{30,}+|[A-Za-z0-9+/=\\]++(?=[ \t\r]*+(?:\n|\z))))*+)"
+)
+
 #: Rules in report order. The first three are the base kinds; lengths that a pattern can
 #: state without changing where matches start are part of the pattern.
 RULES = (
@@ -49,7 +59,7 @@ RULES = (
     ),
     Rule("access", 1, r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", 1, r"[0-9a-f]{16,}"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", 2, _PRIVATE_KEY),
 )
 BASE_KINDS = ("assign", "access", "hex")
 MASK = "[REDACTED]"
@@ -105,8 +115,11 @@ def _mask(rule: Rule) -> Callable[[Column, Column], Column]:
 
 
 def redact(text: Column) -> Column:
-    """The text with the value of every secret replaced by ``MASK``; other text is unchanged."""
-    for rule in RULES:
+    """The text with the value of every secret replaced by ``MASK``; other text is unchanged.
+
+    Private keys go first: a mask inside a key's body would hide where the key ends.
+    """
+    for rule in sorted(RULES, key=lambda r: r.kind != "private_key"):
         between, hits, values = _pieces(text, rule)
         masked = F.zip_with(hits, values, _mask(rule))
         whole = F.zip_with(between, masked, lambda gap, hit: F.concat(gap, F.coalesce(hit, F.lit(""))))
@@ -154,10 +167,12 @@ def scan(versions: DataFrame, ledger_path: str) -> DataFrame:
         "blob", F.array_except(keys, "seen").alias("rules"), F.array_sort(F.concat(*fresh)).alias("spans")
     ).write.mode("append").parquet(ledger_path)
     # Spans of replaced rule versions stay in the ledger but are not reported.
-    current = F.arrays_overlap("rules", keys)
+    current = F.transform(F.array_intersect("rules", keys), lambda key: F.substring_index(key, "@", 1))
     return (
         spark.read.parquet(ledger_path)
-        .filter(current & (F.size("spans") > 0))
+        .filter(F.size("spans") > 0)
+        .select("blob", F.filter("spans", lambda s: F.array_contains(current, s["kind"])).alias("spans"))
+        .filter(F.size("spans") > 0)
         .groupBy("blob")
         .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
     )
