@@ -26,9 +26,11 @@ from kavir.llm.staging import read_corpus
 #: Pages that mark their article and are used for training, at most.
 MOST_PAGES = 300
 
+#: Comments, elements whose content is not read (a self-closed svg has none), tags, text.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""|(?!<svg\b(?:"[^"]*"|'[^']*'|[^'">])*/>)"""
+    r"<(script|style|title|noscript|template|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>"""
     r"|<[!?/][^>]*>?|<[a-z][^<>]*\Z"
     r"|([^<]+|<)",

@@ -64,6 +64,16 @@ def test_marginals_match_enumeration(model):
     assert model.content_odds(page) == pytest.approx(want, abs=1e-6)
 
 
+@pytest.mark.parametrize("icon", ['<svg class="icon" viewBox="0 0 16 16"/>', "<SVG aria-label='a > b' />", "<svg/>"])
+def test_self_closed_icon_hides_no_text(model, icon):
+    article = "<article><h1>A heading</h1><p>" + "Some words of the article. " * 20 + "</p>{}</article>"
+    for inside in ("", "<p>Before <svg><title>logo</title><path d='M0'/></svg>after.</p>"):
+        page = "<html><body>{}" + article.format(inside) + "</body></html>"
+        text = model.extract(page.format(icon))
+        assert text == model.extract(page.format("")) and text.startswith("A heading Some words")
+        assert "logo" not in text
+
+
 def test_odd_pages(spark, model):
     pages = [None, "", "   ", "<", "<article><p>a &amp; b&nbsp;<b>c</b>d<br>e", "<!-- <article>x", "<script>x</article>"]
     docs = spark.createDataFrame([(i, "u", p, "t") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
