@@ -1,14 +1,15 @@
 """Finds and removes benchmark passages in training documents.
 
-The benchmark's word windows form a set that is broadcast to every task. Each window of each
-document is looked up in it where the document is read; a lookup compares the whole window,
-not only its hash, so every hit is certain. Only hits are shuffled. A benchmark with more
-windows than ``MOST_WINDOWS`` is split, and the documents are read once for each part.
+A passage is a window of ``WINDOW`` consecutive words of a benchmark item. Every window holds
+one of the blocks of half its length that tile a document, so only those blocks are looked up
+where the document is read, in a broadcast hash set of all such blocks of the benchmark. Around
+each hit the whole windows are compared, which makes the result exact; only they are shuffled.
+A benchmark with more than ``MOST_BLOCKS`` blocks is split into several sets, and the documents
+are read once for each.
 
 Words are runs of letters and digits, a letter being anything beyond ASCII too, with A-Z in
-lower case. A window holds ``WINDOW`` consecutive words of an item; an item of fewer words is
-one window. Null and empty texts have no words. An item without an id marks documents like
-any other, but is neither counted nor listed.
+lower case. An item of fewer than ``WINDOW`` words is one window. Null and empty texts have no
+words. An item without an id marks documents like any other, but is neither counted nor listed.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from kavir.llm.key_filter import build_filter, maybe_in, slots_for
 from kavir.llm.staging import read_corpus, staged
 
 WINDOW = 10
-#: Windows in one broadcast set, each some 100 bytes.
-MOST_WINDOWS = 1_000_000
-#: Words of a document whose windows are built at once.
+#: Blocks in one broadcast set, each some 100 bytes.
+MOST_BLOCKS = 1_000_000
+#: Words of a document that are taken apart at once.
 STRETCH = 2_000
 
 #: All of ASCII but letters and digits, inside a character class.
@@ -34,19 +35,20 @@ SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 def words(text: Column) -> Column:
     lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lower, F.lit(f"[^{SEPARATORS}]+"), F.lit(0))
+    return F.array_remove(F.split(lower, f"[{SEPARATORS}]+"), "")
 
 
-def _windows(run: Column, length: int, most: Column) -> Column:
-    """``(start, length, gram)`` of the first ``most`` windows of ``run`` with ``length`` words."""
-    last = F.least(most, F.size(run) - length + 1)
-    one = F.transform(
-        F.sequence(F.lit(1), F.greatest(last, F.lit(1))),
-        lambda i: F.struct(
-            (i - 1).alias("start"), F.lit(length).alias("length"), F.array_join(F.slice(run, i, length), " ").alias("gram")
-        ),
+def _grams(run: Column, length: int | Column, step: int = 1) -> Column:
+    """``(start, gram)`` of every ``step``-th window of ``length`` words in ``run``, which has as many at least."""
+    starts = F.sequence(F.lit(0), F.size(run) - length, F.lit(step))
+    return F.transform(
+        starts, lambda i: F.struct(i.alias("start"), F.array_join(F.slice(run, i + 1, length), " ").alias("gram"))
     )
-    return F.when(last > 0, one).otherwise(F.slice(one, 1, 0))
+
+
+def _block(length: int) -> int:
+    """Words in a block: any window of ``length`` words holds a whole one, wherever the tiling begins."""
+    return (length + 1) // 2
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -56,9 +58,9 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         F.array_join("run", " ").alias("gram"), F.size("run").alias("length"), "item_id"
     )
     full = runs.filter(F.size("run") >= WINDOW).select(
-        "item_id", F.explode(_windows(F.col("run"), WINDOW, F.size("run"))).alias("window")
+        "item_id", F.explode(_grams(F.col("run"), WINDOW)).alias("window")
     )
-    return short.unionByName(full.select("window.gram", "window.length", "item_id")).distinct()
+    return short.unionByName(full.select("window.gram", F.lit(WINDOW).alias("length"), "item_id")).distinct()
 
 
 def _row_key() -> Column:
@@ -67,30 +69,52 @@ def _row_key() -> Column:
     return F.md5(F.concat(doc_id, F.lit(":"), F.coalesce("text", F.lit(""))))
 
 
+def _stretches(docs: DataFrame) -> DataFrame:
+    """Words of ``docs`` in overlapping stretches ``row, at, run``: each window lies in one of them as a whole."""
+    runs = docs.select(_row_key().alias("row"), words(F.col("text")).alias("run")).filter(F.size("run") > 0)
+    starts = F.sequence(F.lit(0), F.size("run") - 1, F.lit(STRETCH))
+    parts = F.transform(starts, lambda at: F.struct(at.alias("at"), F.slice("run", at + 1, STRETCH + WINDOW - 1).alias("run")))
+    return runs.select("row", F.explode(parts).alias("part")).select("row", "part.at", "part.run")
+
+
+def _suspects(docs: DataFrame, grams: DataFrame, length: int) -> DataFrame:
+    """Windows of ``length`` words that share an aligned block with the benchmark: ``row, start, length, gram``."""
+    size = _block(length)
+    blocks = grams.filter(F.col("length") == length).select(
+        F.explode(_grams(F.split("gram", " "), size)["gram"]).alias("block")
+    ).distinct()
+    runs = _stretches(docs).filter(F.size("run") >= length)
+    tiles = F.transform(
+        F.sequence(F.lit(0), F.size("run") - size, F.lit(size)),
+        lambda i: F.struct(
+            F.array_join(F.slice("run", i + 1, size), " ").alias("block"),
+            F.greatest(i - size + 1, F.lit(0)).alias("start"),
+            F.slice("run", F.greatest(i - size + 2, F.lit(1)), length + F.least(i, F.lit(size - 1))).alias("around"),
+        ),
+    )
+    tiles = runs.select("row", "at", F.explode(tiles).alias("tile")).select(
+        "row", (F.col("at") + F.col("tile.start")).alias("at"), "tile.block", "tile.around"
+    )
+    parts = max(1, -(-blocks.count() // MOST_BLOCKS))
+    part = F.pmod(F.xxhash64("block"), F.lit(parts))
+    met = reduce(
+        DataFrame.unionByName,
+        (tiles.join(F.broadcast(blocks.filter(part == i)), "block", "left_semi") for i in range(parts)),
+    )
+    windows = met.filter(F.size("around") >= length).select("row", "at", F.explode(_grams(F.col("around"), length)).alias("w"))
+    return windows.select("row", (F.col("at") + F.col("w.start")).alias("start"), F.lit(length).alias("length"), "w.gram")
+
+
 def find_passages(docs: DataFrame, grams: DataFrame) -> DataFrame:
     """Every window of ``docs`` that is in ``grams``: ``row, start, length, gram``.
 
-    ``start`` is a word number from 0. Texts are cut into stretches first, so that a very
-    long text doesn't hold all its windows in memory.
+    ``start`` is a word number from 0.
     """
-    spark = docs.sparkSession
-    lengths = sorted(r.length for r in grams.select("length").distinct().collect())  # 1 to WINDOW
+    lengths = [r.length for r in grams.select("length").distinct().collect()]  # 1 to WINDOW
     if not lengths:
-        return spark.createDataFrame([], "row string, start int, length int, gram string")
-    runs = docs.select(_row_key().alias("row"), words(F.col("text")).alias("run")).filter(F.size("run") > 0)
-    starts = F.sequence(F.lit(0), F.size("run") - 1, F.lit(STRETCH))
-    stretches = runs.select("row", F.explode(F.transform(
-        starts, lambda at: F.struct(at.alias("at"), F.slice("run", at + 1, STRETCH + WINDOW - 1).alias("run"))
-    )).alias("part"))
-    found = F.flatten(F.array(*(_windows(F.col("part.run"), n, F.lit(STRETCH)) for n in lengths)))
-    windows = stretches.select("row", F.col("part.at").alias("at"), F.explode(found).alias("window")).select(
-        "row", (F.col("at") + F.col("window.start")).alias("start"), "window.length", "window.gram"
-    )
-    known = grams.select("gram").distinct()
-    parts = -(-known.count() // MOST_WINDOWS)
-    part = F.pmod(F.xxhash64("gram"), F.lit(parts))
-    hits = (windows.join(F.broadcast(known.filter(part == i)), "gram", "left_semi") for i in range(parts))
-    return reduce(DataFrame.unionByName, hits).select("row", "start", "length", "gram").distinct()
+        return docs.sparkSession.createDataFrame([], "row string, start int, length int, gram string")
+    suspects = reduce(DataFrame.unionByName, (_suspects(docs, grams, n) for n in lengths))
+    return suspects.join(grams.select("gram").distinct(), "gram", "left_semi").select("row", "start", "length", "gram").distinct()
 
 
 def _covered(hits: DataFrame) -> DataFrame:

@@ -71,8 +71,8 @@ def test_report_matches_plain_search(tables):
 def test_small_parts_change_nothing(tables, monkeypatch):
     docs, benchmark = tables
     want = sorted(map(repr, decontamination.contamination_report(docs, benchmark).collect()))
-    monkeypatch.setattr(decontamination, "MOST_WINDOWS", 8)
-    monkeypatch.setattr(decontamination, "STRETCH", 7)
+    monkeypatch.setattr(decontamination, "MOST_BLOCKS", 8)
+    monkeypatch.setattr(decontamination, "STRETCH", 13)
     assert sorted(map(repr, decontamination.contamination_report(docs, benchmark).collect())) == want
 
 
