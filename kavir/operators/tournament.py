@@ -74,3 +74,33 @@ def outcome_model(matches: DataFrame, features: list[str], hidden=(64, 32), seed
         "match_id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"),
         F.array_max(vector_to_array("probability")).alias("probability"),
     )
+
+
+def earlier_meetings(matches: DataFrame) -> DataFrame:
+    """Each match between two different teams with the results of their earlier meetings.
+
+    Adds ``meetings, home_team_wins, draws, away_team_wins, last_meeting``, counted over matches
+    on earlier dates with both goals known, whichever team played at home then. Results are added
+    up per pair of teams and day first, so that two teams that met very often don't fill a task.
+    """
+    rows = matches.filter("home_team != away_team").withColumns(
+        {"_first": F.least("home_team", "away_team"), "_second": F.greatest("home_team", "away_team")}
+    )
+    lead = F.when(F.col("home_team") == F.col("_first"), 1).otherwise(-1) * (F.col("home_goals") - F.col("away_goals"))
+    days = rows.groupBy("_first", "_second", "match_date").agg(
+        F.count(lead).alias("met"), F.count_if(lead > 0).alias("first_won"), F.count_if(lead == 0).alias("drawn")
+    )
+    before = Window.partitionBy("_first", "_second").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
+    history = days.select(
+        "_first", "_second", "match_date",
+        *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}") for c in ("met", "first_won", "drawn")),
+        F.max(F.when(F.col("met") > 0, F.col("match_date"))).over(before).alias("last_meeting"),
+    )
+    second_won = F.col("_met") - F.col("_first_won") - F.col("_drawn")
+    at_home = F.col("home_team") == F.col("_first")
+    return rows.join(history, ["_first", "_second", "match_date"]).withColumns({
+        "meetings": F.col("_met"),
+        "home_team_wins": F.when(at_home, F.col("_first_won")).otherwise(second_won),
+        "draws": F.col("_drawn"),
+        "away_team_wins": F.when(at_home, second_won).otherwise(F.col("_first_won")),
+    }).drop("_first", "_second", "_met", "_first_won", "_drawn")

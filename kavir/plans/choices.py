@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kavir.operators import evaluation, token_ids
 from kavir.sources import read_table
 
 
@@ -92,3 +93,96 @@ def answer_choices(spark: SparkSession, base: str) -> DataFrame:
         ).alias("few_shot_prompt"),
     )
     return best.join(prompts, "conv_id")
+
+
+def _questions(spark: SparkSession, base: str) -> DataFrame:
+    """Stored questions; labels other than 0 to 3 count as null."""
+    label = F.when(F.col("label").between(0, 3), F.col("label"))
+    return read_table(spark, base, "choice_questions").withColumn("label", label)
+
+
+def choice_token_ids(spark: SparkSession, base: str, vocabulary: DataFrame | None = None, max_len: int = 512) -> DataFrame:
+    """Padded token ids and attention masks of every choice of every question."""
+    endings = F.array(*(f"ending{i}" for i in range(4)))
+    texts = read_table(spark, base, "choice_questions").select(
+        "question_id", "sent1", "sent2", F.posexplode(endings).alias("choice", "ending")
+    ).select("question_id", "choice", F.concat_ws(" ", "sent1", "sent2", "ending").alias("text"))
+    return token_ids.encode_and_pad(texts, ["question_id", "choice"], vocabulary, max_len)
+
+
+#: How an example reads, stated before the examples.
+PATTERN = "[CLS] Pattern: Context -> Correct Ending [SEP]"
+DIRECTIONS = (
+    "Select the most plausible continuation for the given context.\n"
+    "Choose from the provided options and respond with the number (0-3) of the correct choice.\n\n"
+)
+
+
+def few_shot_prompts(spark: SparkSession, base: str, num_examples: int = 2) -> DataFrame:
+    """Per question a prompt with solved examples before it, and one with an instruction.
+
+    The examples are the first question of each label in turn; they get no prompts themselves.
+    """
+    questions = _questions(spark, base)
+    first = questions.filter("label is not null").groupBy("label").agg(
+        F.min_by(F.struct("question_id", "sent1", "sent2", *(f"ending{i}" for i in range(4))), "question_id").alias("q")
+    )
+    solved = sorted(first.collect(), key=lambda r: r.label)[:num_examples]  # one row per label at most
+    examples = [f"{r.q.sent1} {r.q.sent2} -> {r.q[f'ending{r.label}']} [SEP]" for r in solved]
+    return questions.filter(~F.col("question_id").isin([r.q.question_id for r in solved])).select(
+        "question_id",
+        F.concat_ws(" ", F.lit(" ".join([PATTERN, *examples])), "sent1", "sent2", F.lit("-> [SEP]")).alias("few_shot_prompt"),
+        F.concat(F.lit(f"{DIRECTIONS}Context: "), "sent1", F.lit("\nQuestion: "), "sent2").alias("instruction_prompt"),
+    )
+
+
+FEW_SHOT_PROMPTS_SQL = """
+WITH e AS (
+  SELECT label, min(question_id) AS question_id, row_number() OVER (ORDER BY label) AS i
+  FROM choice_questions WHERE label BETWEEN 0 AND 3 GROUP BY label ORDER BY label LIMIT 2
+), s AS (
+  SELECT string_agg(concat(sent1, ' ', sent2, ' -> ', [ending0, ending1, ending2, ending3][q.label + 1], ' [SEP] '), '' ORDER BY i) AS shown
+  FROM choice_questions q JOIN e USING (question_id)
+)
+SELECT question_id, concat('[CLS] Pattern: Context -> Correct Ending [SEP] ', shown, sent1, ' ', sent2, ' -> [SEP]'),
+       concat('Select the most plausible continuation for the given context.', chr(10),
+              'Choose from the provided options and respond with the number (0-3) of the correct choice.', chr(10), chr(10),
+              'Context: ', sent1, chr(10), 'Question: ', sent2)
+FROM choice_questions, s WHERE question_id NOT IN (SELECT question_id FROM e)
+"""
+
+
+def one_vs_rest_roc(spark: SparkSession, base: str) -> DataFrame:
+    """ROC curve and area of each choice against the others, from a model's scores of the choices.
+
+    Scores count if there are four finite ones. A choice that is always or never right has no curve.
+    """
+    finite = F.forall("choice_scores", lambda s: s.isNotNull() & ~F.isnan(s) & (F.abs(s) != float("inf")))
+    top = F.array_max("choice_scores")  # taken off all scores, so that exp can't overflow
+    powers = F.transform("choice_scores", lambda s: F.exp(s - top))
+    scored = _questions(spark, base).filter(F.col("label").isNotNull() & (F.size("choice_scores") == 4) & finite).select(
+        "label", powers.alias("e"), F.aggregate(powers, F.lit(0.0), lambda a, x: a + x).alias("total")
+    )
+    curves = spark.createDataFrame([], "class int, probability double, fpr double, tpr double, auc double")
+    present = {r.label for r in scored.select("label").distinct().collect()}
+    for k in sorted(present) if len(present) > 1 else []:
+        p = F.round(F.col("e")[k] / F.col("total"), 9)
+        points = evaluation.binary_roc(scored.select((F.col("label") == k).cast("int").alias("y"), p.alias("p")))
+        probability = F.when(F.col("score") != float("inf"), F.col("score"))
+        curves = curves.unionByName(points.select(F.lit(k).alias("class"), probability.alias("probability"), "fpr", "tpr", "auc"))
+    return curves
+
+
+ONE_VS_REST_ROC_SQL = """
+WITH q AS (
+  SELECT label, list_transform(choice_scores, lambda s: exp(s - list_max(choice_scores))) AS e FROM choice_questions
+  WHERE label BETWEEN 0 AND 3 AND len(choice_scores) = 4 AND len(list_filter(choice_scores, lambda s: isfinite(s))) = 4
+), c AS (SELECT k AS class, round(e[k + 1] / list_sum(e), 9) AS p, label = k AS y FROM q, range(4) t(k)),
+g AS (SELECT class, p, count(*) FILTER (WHERE y) AS pos, count(*) FILTER (WHERE NOT y) AS neg FROM c GROUP BY ALL),
+r AS (
+  SELECT class, p, sum(neg) OVER down / sum(neg) OVER whole AS fpr, sum(pos) OVER down / sum(pos) OVER whole AS tpr FROM g
+  WINDOW down AS (PARTITION BY class ORDER BY p DESC), whole AS (PARTITION BY class)
+  UNION ALL SELECT class, NULL, 0, 0 FROM g GROUP BY class HAVING sum(pos) > 0 AND sum(neg) > 0
+), a AS (SELECT *, lag(fpr) OVER w AS f0, lag(tpr) OVER w AS t0 FROM r WINDOW w AS (PARTITION BY class ORDER BY fpr, tpr))
+SELECT CAST(class AS INTEGER), p, fpr, tpr, sum((fpr - f0) * (tpr + t0) / 2) OVER (PARTITION BY class) FROM a
+"""

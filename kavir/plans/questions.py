@@ -9,6 +9,7 @@ from kavir.operators import search, text
 from kavir.operators.quantiles import quantile_columns
 from kavir.session import work_dir
 from kavir.sources import read_table
+from kavir.sources.files import read_json_arrays
 from kavir.sources.sinks import save_result
 
 
@@ -182,3 +183,11 @@ SELECT 'hour' AS dimension, CAST(hour(ts) AS VARCHAR) AS value, count(*) AS answ
 UNION ALL
 SELECT 'weekday', strftime(ts, '%A'), count(*) FROM d GROUP BY 2
 """
+
+
+QUESTION_THREADS = "QID string, QBody string, Comments array<struct<CBody:string,CDate:string,CUsername:string>>"
+
+
+def import_questions_json(spark: SparkSession, path: str) -> DataFrame:
+    """Question threads from JSON files that each hold one array."""
+    return read_json_arrays(spark, path, QUESTION_THREADS)

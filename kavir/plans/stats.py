@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kavir.operators import inference, profiling
+from kavir.operators.ordering import backfill
 from kavir.sources import read_table
 
 # The categorical columns of the patient table.
@@ -283,3 +284,40 @@ SELECT regr_slope(share_a, pos) AS slope, regr_intercept(share_a, pos) AS interc
        arg_min(start_date, (-share_a, pos)) AS max_date, arg_min(start_date, (share_a, pos)) AS min_date
 FROM o
 """
+
+
+def fill_poll_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Every poll with missing respondents and shares taken from the next later poll."""
+    polls = read_table(spark, base, "polls")
+    known = {c: F.when(~F.isnan(c), F.col(c)) for c in ("number_of_observations", "share_a")}
+    return backfill(polls.select("poll_id", "start_date", *(v.alias(c) for c, v in known.items())), ["start_date", "poll_id"], list(known))
+
+
+FILL_POLL_GAPS_SQL = """
+WITH p AS (SELECT poll_id, start_date, CASE WHEN NOT isnan(number_of_observations) THEN number_of_observations END AS n,
+                  CASE WHEN NOT isnan(share_a) THEN share_a END AS a FROM polls)
+SELECT poll_id, start_date, first_value(n IGNORE NULLS) OVER onward, first_value(a IGNORE NULLS) OVER onward
+FROM p WINDOW onward AS (ORDER BY start_date, poll_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+"""
+
+
+def patient_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """Squares and products of weight, tumour size and height, missing values as medians."""
+    weight, tumor, height = F.col("Weight"), F.col("Tumor_Size"), F.col("height")
+    return median_impute(spark, base).select(
+        "id",
+        (weight * weight).alias("weight_squared"),
+        (tumor * tumor).alias("tumor_squared"),
+        (height * height).alias("height_squared"),
+        (weight * tumor).alias("weight_tumor"),
+        (weight * height).alias("weight_height"),
+        (tumor * height).alias("tumor_height"),
+    )
+
+
+PATIENT_INTERACTIONS_SQL = f"""
+WITH p AS ({MEDIAN_IMPUTE_SQL})
+SELECT id, "Weight" * "Weight", "Tumor_Size" * "Tumor_Size", height * height,
+       "Weight" * "Tumor_Size", "Weight" * height, "Tumor_Size" * height
+FROM p
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import statistics
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -239,3 +240,25 @@ def ols(data: DataFrame, d: int) -> list[tuple[float | None, float | None]]:
         t = beta[pos] / se if se == se and se > 0 else float("nan")
         out[c] = (float(beta[pos]), None if t != t else float(t_two_sided_p(float(t), float(dof))))
     return out
+
+
+def important_features(spark: SparkSession, base: str) -> DataFrame:
+    """Features that matter at least as much as the median one to a forest fitted on survival.
+
+    ``feature, importance, threshold, selected``. Missing values count as the feature's mean. If
+    no tree can split, because all known patients fared alike, every feature is as important.
+    """
+    known = read_table(spark, base, "patients").filter("label is not null")
+    table = pt.patient_features(known).join(known.select("id", "label", "Weight", "Tumor_Size", "Radiation_Sessions"), "id")
+    names = [c for c in table.columns if c not in ("id", "label")]
+    numbers = table.select(F.col("label").cast("double").alias("label"), *(F.col(c).cast("double").alias(c) for c in names))
+    summary = numbers.agg(F.count_distinct("label").alias("labels"), *(F.avg(c).alias(c) for c in names)).first()
+    shares = [0.0] * len(names)
+    if summary["labels"] > 1:
+        filled = numbers.fillna({c: summary[c] or 0.0 for c in names})
+        shares = md.CLASSIFIERS["forest"]().fit(md.assemble(filled, names)).featureImportances.toArray().tolist()
+    if not sum(shares):
+        shares = [1 / len(names)] * len(names)
+    middle = statistics.median(shares)
+    rows = [(name, share, middle, share >= middle) for name, share in zip(names, shares)]
+    return spark.createDataFrame(rows, "feature string, importance double, threshold double, selected boolean")

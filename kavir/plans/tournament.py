@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavir.operators.tournament import outcome_model, standings
+from kavir.operators.tournament import earlier_meetings, outcome_model, standings
 from kavir.sources import read_table
 
 
@@ -26,3 +26,24 @@ def match_outcome_model(spark: SparkSession, base: str) -> DataFrame:
     matches = played_matches(spark, base)
     features = [c for c in matches.columns if c.startswith("dif_")]
     return outcome_model(matches.dropna(subset=features), features)
+
+
+def fixture_history(spark: SparkSession, base: str) -> DataFrame:
+    """Earlier meetings of the two teams of every tournament match."""
+    return earlier_meetings(read_table(spark, base, "matches")).filter("wcm = 1").select(
+        "match_id", "home_team", "away_team", "meetings", "home_team_wins", "draws", "away_team_wins", "last_meeting"
+    )
+
+
+FIXTURE_HISTORY_SQL = """
+SELECT f.match_id, f.home_team, f.away_team, count(m.match_id) AS meetings,
+       count(*) FILTER (WHERE CASE WHEN m.home_team = f.home_team THEN m.home_goals > m.away_goals ELSE m.home_goals < m.away_goals END),
+       count(*) FILTER (WHERE m.home_goals = m.away_goals),
+       count(*) FILTER (WHERE CASE WHEN m.home_team = f.home_team THEN m.home_goals < m.away_goals ELSE m.home_goals > m.away_goals END),
+       max(m.match_date) AS last_meeting
+FROM matches f LEFT JOIN matches m
+  ON m.match_date < f.match_date AND m.home_goals IS NOT NULL AND m.away_goals IS NOT NULL
+  AND ((m.home_team = f.home_team AND m.away_team = f.away_team) OR (m.home_team = f.away_team AND m.away_team = f.home_team))
+WHERE f.wcm = 1 AND f.home_team <> f.away_team
+GROUP BY f.match_id, f.home_team, f.away_team
+"""

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from kavir.functions import distributions as dist
+from kavir.operators.ordering import backfill
 from kavir.plans import stats
 from tests.conftest import assert_same, duck
 
@@ -18,6 +21,8 @@ CASES = [
     (stats.box_stats, stats.BOX_STATS_SQL),
     (stats.skew_report, stats.SKEW_REPORT_SQL),
     (stats.median_impute, stats.MEDIAN_IMPUTE_SQL),
+    (stats.fill_poll_gaps, stats.FILL_POLL_GAPS_SQL),
+    (stats.patient_interactions, stats.PATIENT_INTERACTIONS_SQL),
     (stats.density_estimate, stats.DENSITY_ESTIMATE_SQL),
     (stats.trim_upper_quantile, stats.TRIM_UPPER_QUANTILE_SQL),
     (stats.proportion_interval, stats.PROPORTION_INTERVAL_SQL),
@@ -81,3 +86,16 @@ def test_qq_points_and_prune(spark, sf001):
     pruned = {r.column: r for r in stats.prune_columns(spark, sf001).collect()}
     assert "id" not in pruned and pruned["Birth_Date"].reason == "high_cardinality"
     assert pruned["Stage_at_Diagnosis"].kept
+
+
+def test_backfill_over_long_gaps(spark):
+    rng = np.random.default_rng(1)
+    values = pd.DataFrame({"i": range(200), "a": rng.random(200), "b": rng.random(200)})
+    values.loc[20:130, "a"] = None
+    values.loc[rng.random(200) < 0.5, "b"] = None
+    values.loc[190:, "b"] = None
+    df = spark.createDataFrame(values.astype(object).where(values.notna(), None), "i long, a double, b double")
+    once = backfill(df, ["i"], ["a", "b"], block=7)
+    got = once.toPandas().sort_values("i", ignore_index=True)
+    pd.testing.assert_frame_equal(got, values.bfill())
+    assert once.exceptAll(backfill(once, ["i"], ["a", "b"], block=50)).isEmpty()

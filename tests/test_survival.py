@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kavir.operators import patients as patient_ops
 from kavir.plans import choices, survival
 from kavir.session import work_dir
 from tests.conftest import assert_same, duck
@@ -74,3 +75,18 @@ def test_answer_choices_shape(spark, sf001):
     for r in got:
         assert 0 <= r.predicted_choice <= 3
         assert all(f"{k}) " in r.instruction_prompt for k in "ABCD") and r.few_shot_prompt.count("Example: ") == 1
+
+
+def test_important_features(spark, sf001, tmp_path):
+    """Survival planted on stage and tumour size; patients without a label change nothing."""
+    patients = spark.read.parquet(f"{sf001.replace('sf0.01', 'sf0.1')}/patients.parquet")
+    risk = F.coalesce(patient_ops.stage_number(F.col("Stage_at_Diagnosis")) * 10 + F.col("Tumor_Size"), F.lit(0))
+    planted = patients.withColumn("label", F.when(F.col("label").isNotNull(), (risk < 30).cast("int")))
+    results = []
+    for name, table in (("all", planted), ("known", planted.filter("label is not null"))):
+        table.write.parquet(f"{tmp_path}/{name}/patients.parquet")
+        results.append({r.feature: r for r in survival.important_features(spark, f"{tmp_path}/{name}").collect()})
+    rows = results[0].values()
+    assert sum(r.importance for r in rows) == pytest.approx(1) and 2 * sum(r.selected for r in rows) >= len(rows)
+    assert results[0]["stage_num"].selected and results[0]["Tumor_Size"].selected
+    assert {k: r.selected for k, r in results[0].items()} == {k: r.selected for k, r in results[1].items()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from kavir.operators.tournament import earlier_meetings
 from kavir.plans import tournament
 from tests.conftest import assert_same, duck
 
@@ -34,3 +35,17 @@ def test_outcomes_beat_the_most_common_one(spark, sf001):
     right = sum(r.label == r.prediction for r in rows)
     print(len(rows), right / len(rows), max(map(labels.count, set(labels))) / len(rows))
     assert right > max(map(labels.count, set(labels)))
+
+
+def test_fixture_history(spark, sf001):
+    assert_same(tournament.fixture_history(spark, sf001), duck(sf001), tournament.FIXTURE_HISTORY_SQL)
+
+
+def test_history_ignores_who_played_at_home(spark):
+    """Invented matches: two on one day, one unplayed, and a team against itself."""
+    rows = [(1, 1, "a", "b", 2, 1), (2, 2, "b", "a", 1, 1), (2, 3, "a", "b", 0, 3), (3, 4, "b", "a", None, 1), (3, 5, "a", "a", 1, 1), (4, 6, "b", "a", 1, 0)]
+    swapped = [(d, i, v, h, ag, hg) if i < 6 else (d, i, h, v, hg, ag) for d, i, h, v, hg, ag in rows]
+    for table in (rows, swapped):
+        df = spark.createDataFrame(table, "day int, match_id int, home_team string, away_team string, home_goals int, away_goals int")
+        got = earlier_meetings(df.selectExpr("date_add('2020-01-01', day) as match_date", "*")).filter("match_id = 6").first()
+        assert (got.meetings, got.home_team_wins, got.draws, got.away_team_wins, got.last_meeting.day) == (3, 1, 1, 1, 3)
