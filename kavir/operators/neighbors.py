@@ -1,239 +1,135 @@
-"""Exact k-nearest-neighbour search and radius search on vector tables.
-
-A corpus whose size is checked to be small (rows x dimensions under a bound) is
-broadcast once, and each task scores its batch of queries against it with NumPy, keeping
-only the top k per query. Larger corpora take the pruned path below.
-
-Distances to a few pivot vectors give every pair a lower bound, ``|d(q,p) - d(x,p)| <=
-d(q,x)`` (triangle inequality). Each query first gets an upper bound ``r`` on its k-th
-neighbour distance from the corpus rows next to it in pivot-distance order. Candidates
-are then found by an equi-join on buckets of the first pivot distance (the query side
-lists the buckets within ``r``), pruned by all pivot bounds, and only the survivors get an
-exact distance. Every true neighbour has ``d <= r``, so the answer is exact; only the
-amount of pruning depends on the data.
+"""Exact comparison of all vectors of two tables: nearest neighbours and neighbours within a radius.
+
+Both tables are dealt into blocks of bounded size, and each pair of blocks meets in one task, which
+compares them as matrices and returns only what may be part of the answer. Nothing passes through
+the driver, no pair of rows is stored, and the method is the same at every size.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kavir.operators.ordering import positions, trailing
-
-PIVOTS = 8
-# Largest corpus (rows x dimensions) broadcast to every task for batched exact scoring.
-BROADCAST_VALUES = 16_000_000
-QUERY_CHUNK = 64
+#: Rows of a block. Left blocks are small, so that small tables still use all tasks.
+LEFT_ROWS, RIGHT_ROWS = 4_000, 16_000
+#: Left rows compared at once.
+CHUNK = 128
 
+KNN_SCHEMA = "id long, rank int, neighbor_id long, distance double"
 
-def euclid(a: Column, b: Column) -> Column:
-    """Euclidean distance of two equal-length double arrays."""
-    sq = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v))
 
+def prepare_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
+    """``(id, vec)`` with the vector as ``array<double>``; rows without a vector are skipped."""
+    return df.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("vec")).filter(
+        F.col("vec").isNotNull()
+    )
 
-def _pivots(corpus: DataFrame, m: int) -> list[list[float]]:
-    """``m`` corpus vectors chosen by a hash of their id (deterministic, bounded to the driver)."""
-    rows = corpus.orderBy(F.xxhash64("id"), "id").limit(m).select("vec").collect()
-    return [list(map(float, r["vec"])) for r in rows]
 
+def compare_blocks(
+    left: DataFrame, right: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """The rows that ``compare`` returns for every pair of a left and a right block.
 
-def _with_pivot_distances(df: DataFrame, pivots: list[list[float]]) -> DataFrame:
-    lits = [F.array(*[F.lit(x) for x in p]) for p in pivots]
-    return df.withColumn("_dp", F.array(*[euclid(F.col("vec"), p) for p in lits]))
+    Both tables have an ``id``, which deals their rows to blocks. Each row meets each row of the
+    other table exactly once.
+    """
+    parts = {"_left": -(-left.count() // LEFT_ROWS), "_right": -(-right.count() // RIGHT_ROWS)}
 
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.lit(max(parts[own], 1))).cast("int")
+        copies = F.sequence(F.lit(0), F.lit(max(parts[other] - 1, 0)))
+        return df.withColumn(own, block).withColumn(other, F.explode(copies))
 
-def _lower_bound_ok(q: str, x: str, r: Column, m: int) -> Column:
-    cond = F.lit(True)
-    for j in range(m):
-        cond = cond & (F.abs(F.col(q)[j] - F.col(x)[j]) <= r)
-    return cond
+    def both(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return compare(a, b) if len(a) and len(b) else pd.DataFrame()
 
+    pair = ["_left", "_right"]
+    a, b = dealt(left, "_left", "_right").groupBy(*pair), dealt(right, "_right", "_left").groupBy(*pair)
+    return a.cogroup(b).applyInPandas(both, schema)
 
-def prepare_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
-    """``(id, vec)`` with the vector as ``array<double>``; rows without a vector are skipped."""
-    return df.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("vec")).filter(
-        F.col("vec").isNotNull()
-    )
 
+def matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_numpy()).astype(np.float64)
 
-KNN_SCHEMA = "id long, rank int, neighbor_id long, distance double"
 
+def chunked(a: pd.DataFrame, b: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Places, vectors, squared distances to ``b`` and their rounding margins, a few rows of ``a`` at a time."""
+    left, right = matrix(a["vec"]), matrix(b["vec"])
+    right_squares = (right * right).sum(1)
+    for start in range(0, len(left), CHUNK):
+        rows = left[start: start + CHUNK]
+        squares = (rows * rows).sum(1)[:, None] + right_squares
+        yield np.arange(start, start + len(rows)), rows, squares - 2 * rows @ right.T, 1e-9 * squares + 1e-12
 
-def _top_k_block(qids, Q, cids, C, cc, k: int, exclude_self: bool):
-    """Exact top ``k`` corpus rows for a block of queries (NumPy).
 
-    Squared distances from the dot-product expansion pick candidates; every corpus row
-    within the expansion's rounding margin of the k-th value is re-scored exactly from
-    the differences, then ordered by (distance, id).
-    """
-    import numpy as np
-
-    qq = (Q * Q).sum(1)
-    approx = qq[:, None] + cc[None, :] - 2.0 * (Q @ C.T)
-    if exclude_self:
-        approx[qids[:, None] == cids[None, :]] = np.inf
-    kk = min(k, C.shape[0] - (1 if exclude_self else 0))
-    if kk <= 0:
-        return [], [], [], []
-    kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-    margin = 1e-9 * (qq + cc.max()) + 1e-12
-    out_q, out_r, out_c, out_d = [], [], [], []
-    for i in range(Q.shape[0]):
-        cand = np.nonzero(approx[i] <= kth[i] + margin[i])[0]
-        diff = C[cand] - Q[i]
-        dist = np.sqrt((diff * diff).sum(1))
-        order = np.lexsort((cids[cand], dist))[:kk]
-        out_q += [qids[i]] * len(order)
-        out_r += list(range(1, len(order) + 1))
-        out_c += list(cids[cand][order])
-        out_d += list(dist[order])
-    return out_q, out_r, out_c, out_d
-
-
-def _knn_broadcast(queries: DataFrame, corpus: DataFrame, k: int, exclude_self: bool) -> DataFrame:
-    import numpy as np
-    import pandas as pd
-
-    rows = corpus.select("id", "vec").collect()
-    cids = np.array([r["id"] for r in rows], dtype=np.int64)
-    C = np.array([r["vec"] for r in rows], dtype=np.float64)
-    shared = corpus.sparkSession.sparkContext.broadcast((cids, C))
-
-    def score(batches):
-        ids, mat = shared.value
-        cc = (mat * mat).sum(1)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            qids = pdf["id"].to_numpy(np.int64)
-            Q = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
-            for s in range(0, len(qids), QUERY_CHUNK):
-                q, r, c, d = _top_k_block(qids[s : s + QUERY_CHUNK], Q[s : s + QUERY_CHUNK], ids, mat, cc, k, exclude_self)
-                if q:
-                    yield pd.DataFrame({"id": q, "rank": np.array(r, dtype=np.int32), "neighbor_id": c, "distance": d})
-
-    return queries.select("id", "vec").mapInPandas(score, KNN_SCHEMA)
-
-
-def knn(queries: DataFrame, corpus: DataFrame, k: int, exclude_self: bool = False, window_rows: int | None = None) -> DataFrame:
+def knn(queries: DataFrame, corpus: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
     """Exact ``k`` nearest corpus rows per query: ``(id, rank, neighbor_id, distance)``.
 
-    Both inputs are ``(id, vec)``. Ties are broken by neighbour id. With ``exclude_self``
-    a row never neighbours the corpus row of the same id. A corpus under
-    ``BROADCAST_VALUES`` numbers is broadcast; a larger one takes the pruned join.
+    Both inputs are ``(id, vec)`` with distinct ids. Ties are broken by neighbour id. With
+    ``exclude_self`` a row never neighbours the corpus row of the same id.
     """
-    size = corpus.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
-    if size["n"] and size["n"] * (size["d"] or 0) <= BROADCAST_VALUES:
-        return _knn_broadcast(queries, corpus, k, exclude_self)
-    return knn_pruned(queries, corpus, k, exclude_self, window_rows)
-
-
-def knn_pruned(queries: DataFrame, corpus: DataFrame, k: int, exclude_self: bool = False, window_rows: int | None = None) -> DataFrame:
-    """Exact kNN by pivot lower bounds and a bucketed band join (for corpora of any size)."""
-    spark = corpus.sparkSession
-    pivots = _pivots(corpus, PIVOTS)
-    if not pivots:
-        return spark.createDataFrame([], KNN_SCHEMA)
-    m = len(pivots)
-    c = _with_pivot_distances(corpus, pivots).withColumn("_side", F.lit("c"))
-    q = _with_pivot_distances(queries, pivots).withColumn("_side", F.lit("q"))
-    both = positions(c.unionByName(q).withColumn("_d0", F.col("_dp")[0]), ["_d0", "_side", "id"], "_pos")
-    span = window_rows or 2 * k + 2
-    near = trailing(
-        both,
-        "_pos",
-        span,
-        span,
-        lambda w, _: {"_near": F.collect_list(F.when(F.col("_side") == "c", F.struct("id", "vec"))).over(w)},
-    ).filter(F.col("_side") == "q")
-    others = F.filter("_near", lambda s: s["id"] != F.col("id")) if exclude_self else F.col("_near")
-    dists = F.array_sort(F.transform(others, lambda s: euclid(s["vec"], F.col("vec"))))
-    bound = F.when(F.size(dists) >= k, F.element_at(dists, k)).otherwise(F.lit(math.inf))
-    q_bound = near.select("id", "vec", "_dp", bound.alias("_r"))
-    # Bucket width: a typical bound, so a query usually spans a few buckets.
-    stats = q_bound.filter((F.col("_r") < F.lit(math.inf))).agg(F.percentile_approx("_r", 0.5).alias("w")).first()
-    width = stats["w"] if stats and stats["w"] else 1.0
-    width = width if width > 0 else 1.0
-    cb = c.withColumn("_b", F.floor(F.col("_dp")[0] / width).cast("long"))
-    lim = cb.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi")).first()
-    lo_b = F.greatest(F.floor((F.col("_dp")[0] - F.col("_r")) / width).cast("long"), F.lit(lim["lo"]))
-    hi_b = F.least(
-        F.when(F.col("_r") == F.lit(math.inf), F.lit(lim["hi"])).otherwise(F.floor((F.col("_dp")[0] + F.col("_r")) / width).cast("long")),
-        F.lit(lim["hi"]),
-    )
-    lo_b = F.when(F.col("_r") == F.lit(math.inf), F.lit(lim["lo"])).otherwise(lo_b)
-    qb = q_bound.select(
-        F.col("id").alias("qid"), F.col("vec").alias("qvec"), F.col("_dp").alias("qdp"), "_r",
-        F.explode(F.sequence(lo_b, F.greatest(hi_b, lo_b))).alias("_b"),
-    )
-    pairs = qb.join(cb.select(F.col("id").alias("cid"), F.col("vec").alias("cvec"), F.col("_dp").alias("cdp"), "_b"), "_b")
-    pairs = pairs.filter(_lower_bound_ok("qdp", "cdp", F.col("_r"), m))
-    if exclude_self:
-        pairs = pairs.filter(F.col("qid") != F.col("cid"))
-    pairs = pairs.withColumn("distance", euclid(F.col("qvec"), F.col("cvec"))).filter(F.col("distance") <= F.col("_r"))
-    w = Window.partitionBy("qid").orderBy("distance", "cid")
-    return (
-        pairs.withColumn("rank", F.row_number().over(w).cast("int"))
-        .filter(F.col("rank") <= k)
-        .select(F.col("qid").alias("id"), "rank", F.col("cid").alias("neighbor_id"), "distance")
-    )
+
+    def nearest(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        ids, others, right, found = a["id"].to_numpy(), b["id"].to_numpy(), matrix(b["vec"]), []
+        for places, rows, squares, margin in chunked(a, b):
+            if exclude_self:
+                squares[ids[places, None] == others] = np.inf
+            last = min(k, len(others)) - 1
+            bound = np.partition(squares + margin, last, axis=1)[:, last]
+            for i, row in enumerate(rows):
+                # Rows that rounding may hide among the first k are measured exactly.
+                near = np.flatnonzero((squares[i] - margin[i] <= bound[i]) & np.isfinite(squares[i]))
+                distance = np.sqrt(((right[near] - row) ** 2).sum(1))
+                best = np.lexsort((others[near], distance))[:k]
+                found.append(pd.DataFrame({"id": ids[places[i]], "neighbor_id": others[near[best]], "distance": distance[best]}))
+        return pd.concat(found)
+
+    found = compare_blocks(queries.select("id", "vec"), corpus.select("id", "vec"), nearest, "id long, neighbor_id long, distance double")
+    order = Window.partitionBy("id").orderBy("distance", "neighbor_id")
+    ranked = found.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
+    return ranked.select("id", "rank", "neighbor_id", "distance")
+
+
+def _within(a: pd.DataFrame, b: pd.DataFrame, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``a`` and whether each row of ``b`` is within the radius of them."""
+    right = matrix(b["vec"])
+    for places, rows, squares, margin in chunked(a, b):
+        near = squares <= radius * radius
+        i, j = np.nonzero(np.abs(squares - radius * radius) <= margin)
+        near[i, j] = np.sqrt(((right[j] - rows[i]) ** 2).sum(1)) <= radius
+        yield places, near
 
 
-def _radius_broadcast(vectors: DataFrame, eps: float) -> DataFrame:
-    import numpy as np
-    import pandas as pd
-
-    rows = vectors.select("id", "vec").collect()
-    cids = np.array([r["id"] for r in rows], dtype=np.int64)
-    C = np.array([r["vec"] for r in rows], dtype=np.float64)
-    shared = vectors.sparkSession.sparkContext.broadcast((cids, C))
-
-    def pairs(batches):
-        ids, mat = shared.value
-        cc = (mat * mat).sum(1)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            qids = pdf["id"].to_numpy(np.int64)
-            Q = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
-            for s in range(0, len(qids), QUERY_CHUNK):
-                q, qv = qids[s : s + QUERY_CHUNK], Q[s : s + QUERY_CHUNK]
-                approx = (qv * qv).sum(1)[:, None] + cc[None, :] - 2.0 * (qv @ mat.T)
-                margin = 1e-9 * ((qv * qv).sum(1)[:, None] + cc[None, :]) + 1e-12
-                qi, ci = np.nonzero(approx <= eps * eps + margin)
-                diff = mat[ci] - qv[qi]
-                dist = np.sqrt((diff * diff).sum(1))
-                keep = dist <= eps
-                if keep.any():
-                    yield pd.DataFrame({"id": q[qi[keep]], "neighbor_id": ids[ci[keep]], "distance": dist[keep]})
-
-    return vectors.select("id", "vec").mapInPandas(pairs, "id long, neighbor_id long, distance double")
-
-
-def within_radius(vectors: DataFrame, eps: float) -> DataFrame:
-    """All ordered pairs ``(id, neighbor_id, distance)`` with distance ``<= eps`` (self included).
-
-    A corpus under ``BROADCAST_VALUES`` numbers is broadcast and scored in NumPy batches,
-    emitting only pairs within the radius. Otherwise the radius is the bucket width and
-    each row looks at three buckets of the first pivot distance, pruned by the other
-    pivots before exact distances.
+def count_within(vectors: DataFrame, radius: float) -> DataFrame:
+    """``(id, n)``: how many vectors, the row's own included, lie within the radius."""
+
+    def count(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"id": a["id"], "n": np.concatenate([near.sum(1) for _, near in _within(a, b, radius)])})
+
+    return compare_blocks(vectors, vectors, count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def links_within(vectors: DataFrame, radius: float) -> DataFrame:
+    """Links ``(src, dst)`` that connect all vectors within the radius of each other, directly or not.
+
+    A pair of blocks returns no more links than it has rows: a vector is linked once to each group
+    of vectors that earlier links already connect.
     """
-    size = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
-    if size["n"] and size["n"] * (size["d"] or 0) <= BROADCAST_VALUES:
-        return _radius_broadcast(vectors, eps)
-    pivots = _pivots(vectors, PIVOTS)
-    if not pivots:
-        return vectors.sparkSession.createDataFrame([], "id long, neighbor_id long, distance double")
-    m = len(pivots)
-    v = _with_pivot_distances(vectors, pivots).withColumn("_b", F.floor(F.col("_dp")[0] / F.lit(eps)).cast("long"))
-    left = v.select(
-        F.col("id").alias("qid"), F.col("vec").alias("qvec"), F.col("_dp").alias("qdp"),
-        F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)).alias("_b"),
-    )
-    right = v.select(F.col("id").alias("cid"), F.col("vec").alias("cvec"), F.col("_dp").alias("cdp"), "_b")
-    pairs = left.join(right, "_b").filter(_lower_bound_ok("qdp", "cdp", F.lit(eps), m))
-    pairs = pairs.withColumn("distance", euclid(F.col("qvec"), F.col("cvec"))).filter(F.col("distance") <= eps)
-    return pairs.select(F.col("qid").alias("id"), F.col("cid").alias("neighbor_id"), "distance")
+
+    def link(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        ids, others, found = a["id"].to_numpy(), b["id"].to_numpy(), []
+        group = np.arange(len(others))
+        for places, near in _within(a, b, radius):
+            for place, row in zip(places, near):
+                hits = np.flatnonzero(row)
+                groups, first = np.unique(group[hits], return_index=True)
+                if len(groups):
+                    found.append(pd.DataFrame({"src": ids[place], "dst": others[hits[first]]}))
+                    group[np.isin(group, groups)] = groups[0]
+        return pd.concat(found) if found else pd.DataFrame()
+
+    return compare_blocks(vectors, vectors, link, "src long, dst long").filter("src != dst")

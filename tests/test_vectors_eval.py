@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kavir.operators import evaluation as ev
-from kavir.operators.neighbors import knn_pruned, prepare_vectors
+from kavir.operators import neighbors
+from kavir.operators.neighbors import prepare_vectors
 from kavir.plans import vectors
 
 
@@ -30,15 +31,17 @@ def test_vector_search_exact(spark, sf001):
     assert have == want
 
 
-def test_pruned_path_matches_on_clustered_points(spark):
-    # Made-up 3-d points in tight clusters, where pivot bounds prune well; duplicates included.
+def test_small_blocks_give_the_same_neighbours(spark, monkeypatch):
+    # Made-up 3-d points in tight clusters; duplicates included.
+    monkeypatch.setattr(neighbors, "LEFT_ROWS", 50)
+    monkeypatch.setattr(neighbors, "RIGHT_ROWS", 70)
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(6, 3)) * 20
     pts = np.concatenate([c + rng.normal(size=(40, 3)) for c in centres] + [centres[:2]])
     pts = np.concatenate([pts, pts[:3]])
     rows = [(i, [float(x) for x in p]) for i, p in enumerate(pts)]
     df = prepare_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding")
-    got = knn_pruned(df, df, 4, exclude_self=True).toPandas().sort_values(["id", "rank"])
+    got = neighbors.knn(df, df, 4, exclude_self=True).toPandas().sort_values(["id", "rank"])
     D = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
     np.fill_diagonal(D, np.inf)
     ids = np.arange(len(pts))
