@@ -1,19 +1,20 @@
 """Full-text search (BM25 over a postings table), ranking metrics and reranking.
 
-The index is a postings table ``(term, doc, tf, dl)``; a query becomes its distinct terms,
-joined to postings on the term and summed per document. Document frequencies and the
-mean document length are single aggregates, so nothing but scalars reaches the driver.
+Each document carries its terms with their BM25 weights. Document frequencies are joined on the
+term, the mean document length is one number, and queries meet documents in blocks.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kavir.operators.neighbors import compare_blocks
+
 K1 = 1.2
 B = 0.75
-# Largest inverted index (postings) broadcast to every task for batched scoring.
-BROADCAST_POSTINGS = 8_000_000
 
 
 def postings(docs: DataFrame) -> DataFrame:
@@ -44,98 +45,41 @@ def weighted_postings(docs: DataFrame, k1: float = K1, b: float = B) -> DataFram
     ).select("term", "doc", "w", "df")
 
 
-def _bm25_broadcast(weighted: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Score query batches against a broadcast inverted index with NumPy accumulation."""
-    import numpy as np
-    import pandas as pd
-
-    rows = weighted.select("term", "doc", "w").collect()
-    docs = sorted({r["doc"] for r in rows})
-    doc_index = {d: i for i, d in enumerate(docs)}
-    by_term: dict[str, list[tuple[int, float]]] = {}
-    for r in rows:
-        by_term.setdefault(r["term"], []).append((doc_index[r["doc"]], r["w"]))
-    index = {t: (np.array([d for d, _ in v], dtype=np.int64), np.array([w for _, w in v])) for t, v in by_term.items()}
-    shared = queries.sparkSession.sparkContext.broadcast((index, np.array(docs, dtype=object)))
-    qid_type = queries.schema["qid"].dataType.simpleString()
-
-    def score(batches):
-        idx, doc_names = shared.value
-        n_docs = len(doc_names)
-        order_key = np.arange(n_docs)
-        for pdf in batches:
-            out_q, out_r, out_d, out_s = [], [], [], []
-            for qid, toks in zip(pdf["qid"], pdf["tokens"]):
-                acc = np.zeros(n_docs)
-                seen = set()
-                for t in toks:
-                    if t in seen or t not in idx:
-                        continue
-                    seen.add(t)
-                    d, w = idx[t]
-                    acc[d] += w
-                hit = np.nonzero(acc > 0)[0]
-                if not len(hit):
-                    continue
-                top = hit[np.lexsort((order_key[hit], -acc[hit]))[:k]]
-                out_q += [qid] * len(top)
-                out_r += list(range(1, len(top) + 1))
-                out_d += list(doc_names[top])
-                out_s += list(acc[top])
-            if out_q:
-                yield pd.DataFrame({"qid": out_q, "rank": np.array(out_r, dtype=np.int32), "doc": out_d, "score": out_s})
-
-    doc_type = weighted.schema["doc"].dataType.simpleString()
-    return queries.select("qid", "tokens").mapInPandas(score, f"qid {qid_type}, rank int, doc {doc_type}, score double")
-
-
-def bm25(
-    docs: DataFrame, queries: DataFrame, k: int = 5, k1: float = K1, b: float = B, common_share: float = 0.05
-) -> DataFrame:
+def bm25(docs: DataFrame, queries: DataFrame, k: int = 5, k1: float = K1, b: float = B) -> DataFrame:
     """Top ``k`` documents per query by BM25 (score > 0; ties by document id ascending).
 
     ``docs``: ``(doc, tokens)``; ``queries``: ``(qid, tokens)`` with any key columns in
-    ``qid``. Returns ``(qid, rank, doc, score)``.
-
-    Exact top-k with pruning: terms found in more than ``common_share`` of documents are
-    common. Documents reached through a query's other terms are scored exactly; their
-    k-th score is a threshold. A document reached only through common terms scores at most
-    the sum of those terms' largest weights, so when that bound is below the threshold the
-    candidates already hold the answer. Only queries where it is not are scored against
-    every posting of their terms. An index of at most ``BROADCAST_POSTINGS`` postings is
-    instead broadcast and each batch of queries is scored in NumPy.
+    ``qid``. Returns ``(qid, rank, doc, score)``. Blocks of queries meet blocks of documents, and
+    each pair of blocks returns the best ``k`` of its documents for every query.
     """
-    weighted = weighted_postings(docs, k1, b).checkpoint()
-    if weighted.count() <= BROADCAST_POSTINGS:
-        return _bm25_broadcast(weighted, queries, k)
-    n = docs.count()
-    bounds = weighted.groupBy("term").agg(F.max("w").alias("ub"), F.first("df").alias("df"))
-    q_terms = queries.select("qid", F.explode(F.array_distinct("tokens")).alias("term")).join(bounds, "term")
-    cutoff = common_share * n
-    rare = q_terms.filter(F.col("df") <= cutoff).select("qid", "term")
-    cands = rare.join(weighted.select("term", "doc"), "term").select("qid", "doc").distinct()
-    exact = (
-        cands.join(q_terms.select("qid", "term"), "qid")
-        .join(weighted.select("term", "doc", "w"), ["term", "doc"])
-        .groupBy("qid", "doc")
-        .agg(F.sum("w").alias("score"))
-    )
-    ranked = _top(exact, k).checkpoint()
-    theta = ranked.filter(F.col("rank") == k).select("qid", F.col("score").alias("_theta"))
-    upper = q_terms.filter(F.col("df") > cutoff).groupBy("qid").agg(F.sum("ub").alias("_upper"))
-    decide = (
-        q_terms.select("qid").distinct()
-        .join(theta, "qid", "left")
-        .join(upper, "qid", "left")
-        .withColumn("_upper", F.coalesce(F.col("_upper"), F.lit(0.0)))
+    index = weighted_postings(docs, k1, b).groupBy(F.col("doc").alias("id")).agg(F.collect_list(F.struct("term", "w")).alias("p"))
+
+    def score(asked: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        found = found.sort_values("id", ignore_index=True)  # so that places order ties
+        codes, terms = pd.factorize(np.concatenate(found["terms"].to_numpy()))
+        order = np.argsort(codes, kind="stable")
+        places = np.repeat(np.arange(len(found)), found["terms"].str.len())[order]
+        weights = np.concatenate(found["weights"].to_numpy())[order]
+        ends = np.searchsorted(codes[order], np.arange(len(terms) + 1))
+        number, names = {t: i for i, t in enumerate(terms)}, found["id"].to_numpy()
+        rows = []
+        for qid, tokens in zip(asked["id"], asked["tokens"]):
+            total = np.zeros(len(found))
+            for i in sorted({number[t] for t in tokens if t in number}):
+                total[places[ends[i]: ends[i + 1]]] += weights[ends[i]: ends[i + 1]]
+            least = np.partition(total, -k)[-k] if len(total) > k else 0.0
+            hits = np.flatnonzero((total > 0) & (total >= least))
+            rows += [(qid, names[i], total[i]) for i in hits[np.lexsort((hits, -total[hits]))[:k]]]
+        return pd.DataFrame(rows, columns=["qid", "doc", "score"])
+
+    types = [queries.schema["qid"].dataType.simpleString(), docs.schema["doc"].dataType.simpleString()]
+    found = compare_blocks(
+        queries.select(F.col("qid").alias("id"), "tokens"),
+        index.select("id", F.col("p.term").alias("terms"), F.col("p.w").alias("weights")).checkpoint(),
+        score,
+        f"qid {types[0]}, doc {types[1]}, score double",
     )
-    settled = decide.filter(F.col("_theta").isNotNull() & (F.col("_upper") < F.col("_theta"))).select("qid")
-    # A query with no common terms is settled by its candidates whatever their number.
-    no_common = decide.filter(F.col("_upper") == 0).select("qid")
-    settled = settled.unionByName(no_common).distinct()
-    open_q = q_terms.select("qid", "term").join(settled, "qid", "left_anti")
-    full = _top(open_q.join(weighted.select("term", "doc", "w"), "term").groupBy("qid", "doc").agg(F.sum("w").alias("score")), k)
-    return ranked.join(settled, "qid", "left_semi").unionByName(full)
+    return _top(found, k).select("qid", "rank", "doc", "score")
 
 
 def ranking_metrics(results: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:

@@ -104,3 +104,16 @@ def earlier_meetings(matches: DataFrame) -> DataFrame:
         "draws": F.col("_drawn"),
         "away_team_wins": F.when(at_home, second_won).otherwise(F.col("_first_won")),
     }).drop("_first", "_second", "_met", "_first_won", "_drawn")
+
+
+def predicted_table(outcomes: DataFrame, qualify: int = 2) -> DataFrame:
+    """Matches, points and position of each team from predicted outcomes (0 home win, 1 draw, 2 away win)."""
+    home = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(0)), F.col("outcome") + 1)
+    away = F.element_at(F.array(F.lit(0), F.lit(1), F.lit(3)), F.col("outcome") + 1)
+    sides = F.array(F.struct(F.col("home_team").alias("team"), home.alias("won")), F.struct(F.col("away_team").alias("team"), away.alias("won")))
+    group = ["tournament_id", "group_name"]
+    table = outcomes.select(*group, F.inline(sides)).groupBy(*group, "team").agg(
+        F.count("*").alias("matches"), F.sum("won").alias("points")
+    )
+    order = Window.partitionBy(*group).orderBy(F.col("points").desc(), "team")
+    return table.withColumn("position", F.row_number().over(order).cast("int")).withColumn("advances", F.col("position") <= qualify)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavir.operators.tournament import earlier_meetings, outcome_model, standings
+from kavir.operators import models as md
+from kavir.operators.tournament import earlier_meetings, outcome_label, outcome_model, predicted_table, standings
+from kavir.session import input_tag, work_dir
 from kavir.sources import read_table
+from kavir.sources.sinks import save_result, stored_result
 
 
 def played_matches(spark: SparkSession, base: str) -> DataFrame:
@@ -47,3 +50,28 @@ FROM matches f LEFT JOIN matches m
 WHERE f.wcm = 1 AND f.home_team <> f.away_team
 GROUP BY f.match_id, f.home_team, f.away_team
 """
+
+
+def tournament_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Points table of every tournament group, from outcomes predicted by a model of the qualifiers.
+
+    The predicted outcome of each match is stored under ``forecast/outcomes``, and the model's
+    accuracy on qualifiers held out of a first fit under ``forecast/accuracy``.
+    """
+    matches = read_table(spark, base, "matches")
+    features = [c for c in matches.columns if c.startswith("dif_")]
+    rows = md.assemble(matches.fillna(0, features), features)  # a missing difference counts as none
+    known = rows.filter("wcm = 0 and home_goals is not null and away_goals is not null").withColumn("label", outcome_label())
+    split = md.stratified_flag(known, "match_id", "label", 0.3)
+    fit = md.CLASSIFIERS["logistic"]().fit
+    held = fit(split.filter(~F.col("_held"))).transform(split.filter("_held"))
+    folder = work_dir(spark, f"forecast/{input_tag(base)}")
+    save_result(held.agg(F.count("*").alias("matches"), F.avg((F.col("label") == F.col("prediction")).cast("int")).alias("accuracy")), f"{folder}/accuracy")
+    stage = rows.filter("wcm = 1 and tournament_id is not null and group_name is not null and home_team != away_team")
+    outcomes = stored_result(
+        fit(known).transform(stage).select(
+            "match_id", "tournament_id", "group_name", "home_team", "away_team", F.col("prediction").cast("int").alias("outcome")
+        ),
+        f"{folder}/outcomes",
+    )
+    return predicted_table(outcomes)

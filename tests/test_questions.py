@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kavir.operators import search, text
+from kavir.operators import neighbors, search, text
 from kavir.plans import questions as jobs
 
 
@@ -116,13 +116,13 @@ def test_keyword_search_brute_force(spark, sf001):
     assert got == {k: v for k, v in want.items() if v}
 
 
-def test_pruned_join_path_matches_broadcast(spark, sf001, monkeypatch):
+def test_small_blocks_give_the_same_answers(spark, sf001, monkeypatch):
     docs = jobs.corpus(spark, sf001)
     queries = jobs.answer_queries(spark, sf001)
-    fast = {(r.qid, r.rank): r.doc for r in search.bm25(docs, queries, 5).collect()}
-    monkeypatch.setattr(search, "BROADCAST_POSTINGS", 0)
-    joined = {(r.qid, r.rank): r.doc for r in search.bm25(docs, queries, 5).collect()}
-    assert fast == joined
+    whole = {(r.qid, r.rank): r.doc for r in search.bm25(docs, queries, 5).collect()}
+    monkeypatch.setattr(neighbors, "LEFT_ROWS", 150)
+    monkeypatch.setattr(neighbors, "RIGHT_ROWS", 60)
+    assert {(r.qid, r.rank): r.doc for r in search.bm25(docs, queries, 5).collect()} == whole
 
 
 def test_ranking_metrics_formula(spark):

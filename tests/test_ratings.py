@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kavir.operators import models as md
+from kavir.operators import neighbors, recommend
 from kavir.operators import ratings as rt
 from kavir.plans import ratings as jobs
 from tests.conftest import assert_same, duck
@@ -67,3 +68,50 @@ def test_model_beats_training_mean(spark, sf001):
     model_rmse = md.rmse(pred, "y", "prediction")
     mean_rmse = md.rmse(pred.withColumn("m", F.lit(mean)), "y", "m")
     assert model_rmse < mean_rmse
+
+
+def test_factors_beat_the_mean(spark, sf001):
+    known = rt.known_ratings(spark.read.parquet(f"{sf001}/ratings.parquet")).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(5)))
+    train, test = known.filter("part > 0"), known.filter("part = 0")
+    users, items = recommend.rating_factors(train)
+    dot = F.aggregate(F.zip_with("u", "i", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
+    mean = train.agg(F.avg("label")).first()[0]
+    scored = test.join(users.withColumnRenamed("vec", "u"), "user_id", "left").join(items.withColumnRenamed("vec", "i"), "item_id", "left")
+    errors = scored.select((F.coalesce(dot, F.lit(mean)) - F.col("label")).alias("model"), (F.lit(mean) - F.col("label")).alias("mean"))
+    model, base = errors.agg(F.sqrt(F.avg(F.col("model") ** 2)), F.sqrt(F.avg(F.col("mean") ** 2))).first()
+    assert model < base
+
+
+def test_top_unrated_matches_all_pairs(spark, monkeypatch):
+    """Made-up factors with ties, and a user who rated all but two items."""
+    monkeypatch.setattr(neighbors, "LEFT_ROWS", 7)
+    monkeypatch.setattr(neighbors, "RIGHT_ROWS", 9)
+    users = {u: [float(u % 4), 1.0] for u in range(20)}
+    items = {i: [float(i % 3), float(i % 5)] for i in range(30)}
+    rated = {u: {(u * 7 + j) % 30 for j in range(5)} for u in users} | {3: set(range(28))}
+
+    def as_df(vectors: dict, name: str):
+        return spark.createDataFrame(list(vectors.items()), f"{name}_id long, vec array<double>")
+
+    known = spark.createDataFrame([(u, i) for u, seen in rated.items() for i in seen], "user_id long, item_id long")
+    got: dict = {}
+    for r in recommend.top_unrated(as_df(users, "user"), as_df(items, "item"), known, 4).orderBy("rank").collect():
+        got.setdefault(r.user_id, []).append((r.item_id, r.predicted_label))
+    for u, (a, b) in users.items():
+        order = sorted((-(a * x + b * y), i) for i, (x, y) in items.items() if i not in rated[u])
+        assert got[u] == [(i, -s) for s, i in order[:4]]
+
+
+def test_recommendations_keep_their_laws(spark, sf0001):
+    known = {(r.user_id, r.item_id) for r in spark.read.parquet(f"{sf0001}/ratings.parquet").filter("label is not null").collect()}
+    rows = jobs.item_recommendations(spark, sf0001).orderBy("user_id", "rank").collect()
+    n_items = len({i for _, i in known})
+    per: dict = {}
+    for r in rows:
+        per.setdefault(r.user_id, []).append(r)
+    for user in {u for u, _ in known}:
+        mine = per.get(user, [])
+        assert len(mine) == min(10, n_items - sum(u == user for u, _ in known))
+        assert [r["rank"] for r in mine] == list(range(1, len(mine) + 1)) and len({r.item_id for r in mine}) == len(mine)
+        assert not any((user, r.item_id) in known for r in mine)
+        assert all(a.predicted_label >= b.predicted_label for a, b in zip(mine, mine[1:]))

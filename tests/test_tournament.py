@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from kavir.operators.tournament import earlier_meetings
+from pyspark.sql import functions as F
+
+from kavir.operators.tournament import earlier_meetings, outcome_label
 from kavir.plans import tournament
+from kavir.session import input_tag, work_dir
 from tests.conftest import assert_same, duck
 
 STANDINGS = """
@@ -49,3 +52,23 @@ def test_history_ignores_who_played_at_home(spark):
         df = spark.createDataFrame(table, "day int, match_id int, home_team string, away_team string, home_goals int, away_goals int")
         got = earlier_meetings(df.selectExpr("date_add('2020-01-01', day) as match_date", "*")).filter("match_id = 6").first()
         assert (got.meetings, got.home_team_wins, got.draws, got.away_team_wins, got.last_meeting.day) == (3, 1, 1, 1, 3)
+
+
+def test_forecast(spark, sf001, tmp_path):
+    """Points add up, tournament goals don't matter, and the model beats the commonest outcome."""
+    base = sf001.replace("sf0.01", "sf0.1")
+    matches = spark.read.parquet(f"{base}/matches.parquet")
+    table = tournament.tournament_forecast(spark, base)
+    sums = table.groupBy("tournament_id", "group_name").agg(F.sum("points").alias("p"), (F.sum("matches") / 2).alias("m"))
+    assert sums.filter("p < 2 * m or p > 3 * m").isEmpty() and not sums.isEmpty()
+    assert table.filter("advances != (position <= 2)").isEmpty()
+    outcomes = spark.read.parquet(work_dir(spark, f"forecast/{input_tag(base)}/outcomes"))
+    label = outcome_label().alias("label")
+    played = outcomes.join(matches.filter("home_goals + away_goals is not null").select("match_id", label), "match_id")
+    common = matches.filter("wcm = 0 and home_goals + away_goals is not null").groupBy(label).count().orderBy(F.desc("count")).first().label
+    right = played.agg(F.count_if(F.col("outcome") == F.col("label")), F.count_if(F.col("label") == common)).first()
+    assert right[0] > right[1]
+    goals = F.when(F.col("wcm") == 1, 9).otherwise(F.col("home_goals")).cast("int")
+    matches.withColumn("home_goals", goals).write.parquet(f"{tmp_path}/matches.parquet")
+    want, got = (sorted(map(repr, t.collect())) for t in (table, tournament.tournament_forecast(spark, str(tmp_path))))
+    assert got == want
