@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kavir.operators import history, payments as pay, temporal
-from kavir.session import work_dir
+from kavir.session import input_tag, work_dir
 from kavir.sources import read_table
-from kavir.sources.sinks import count_written, save_result, write_partitioned
+from kavir.sources.sinks import count_written, save_result, stored_result, write_partitioned
 
 # Columns the reports read; the staging table keeps only these.
 REPORT_COLUMNS = [
@@ -35,28 +35,50 @@ REPORT_COLUMNS = [
 
 Report = Callable[[DataFrame], DataFrame]
 
+#: Reports made from another written report instead of the log.
+DERIVED: dict[str, tuple[str, Report]] = {
+    "peak_times": ("temporal_patterns", pay.peak_times),
+    "optimal_commission_types": ("commission_profitability", pay.optimal_commission_types),
+}
 
-def stage_deduped(spark: SparkSession, payments: DataFrame, name: str) -> DataFrame:
+
+def results_dir(spark: SparkSession, base: str) -> str:
+    """Where the results of one input folder are written; those of other inputs stay apart."""
+    return work_dir(spark, f"results/{input_tag(base)}")
+
+
+def stage_deduped(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Write the deduplicated log once and return it read back from storage."""
-    path = work_dir(spark, f"staging/{name}")
-    save_result(pay.dedupe_payments(payments.select(*REPORT_COLUMNS)), path)
-    return spark.read.parquet(path)
+    payments = read_table(spark, base, "payments").select(*REPORT_COLUMNS)
+    return stored_result(pay.dedupe_payments(payments), work_dir(spark, f"staging/{name}/{input_tag(base)}"))
+
 
+def store_profiles(spark: SparkSession, base: str, written: str) -> None:
+    """Replace the input's stored customer profiles with those written at ``written``."""
+    save_result(spark.read.parquet(written), work_dir(spark, f"customer_profiles/{input_tag(base)}"))
 
-def run_reports(spark: SparkSession, tx: DataFrame, reports: dict[str, Report], out_dir: str, prefix: str = "") -> DataFrame:
-    """Write each report under ``out_dir/<prefix><name>`` and return ``(result, rows)``."""
+
+def run_reports(spark: SparkSession, tx: DataFrame, reports: dict[str, Report | None], out_dir: str, prefix: str = "") -> DataFrame:
+    """Write each report under ``out_dir/<prefix><name>`` and return ``(result, rows)``.
+
+    A report without a function is in ``DERIVED`` and follows the one it is made from.
+    """
     manifest = []
     for name, report in reports.items():
         path = f"{out_dir}/{prefix}{name}"
-        save_result(report(tx), path)
+        if report is None:
+            source, derive = DERIVED[name]
+            save_result(derive(spark.read.parquet(f"{out_dir}/{prefix}{source}")), path)
+        else:
+            save_result(report(tx), path)
         manifest.append((name, count_written(spark, path)))
     return spark.createDataFrame(manifest, "result string, rows bigint")
 
 
-def pattern_reports() -> dict[str, Report]:
+def pattern_reports() -> dict[str, Report | None]:
     return {
         "temporal_patterns": pay.temporal_patterns,
-        "peak_times": lambda tx: pay.peak_times(pay.temporal_patterns(tx)),
+        "peak_times": None,
         "customer_segments": pay.customer_segments,
         "merchant_comparison": pay.merchant_comparison,
         "time_of_day_analysis": pay.time_of_day_analysis,
@@ -73,30 +95,28 @@ def history_reports() -> dict[str, Report]:
     }
 
 
-def commission_reports() -> dict[str, Report]:
+def commission_reports() -> dict[str, Report | None]:
     return {
         "commission_efficiency": pay.commission_efficiency,
         "commission_profitability": pay.commission_profitability,
-        "optimal_commission_types": lambda tx: pay.optimal_commission_types(pay.commission_profitability(tx)),
+        "optimal_commission_types": None,
     }
 
 
 def pattern_report_run(spark: SparkSession, base: str) -> DataFrame:
     """The transaction-pattern job: six pattern reports written as named results."""
-    tx = stage_deduped(spark, read_table(spark, base, "payments"), "patterns")
-    return run_reports(spark, tx, pattern_reports(), work_dir(spark, "results"))
+    return run_reports(spark, stage_deduped(spark, base, "patterns"), pattern_reports(), results_dir(spark, base))
 
 
 def batch_report_run(spark: SparkSession, base: str) -> DataFrame:
     """All thirteen batch payment reports over one scan of the log.
 
-    The customer profiles also replace the profiles table the amount alert rule reads.
+    The customer profiles also replace the stored ones.
     """
-    tx = stage_deduped(spark, read_table(spark, base, "payments"), "batch")
+    tx = stage_deduped(spark, base, "batch")
     reports = {**commission_reports(), **pattern_reports(), **history_reports()}
-    manifest = run_reports(spark, tx, reports, work_dir(spark, "results"))
-    profiles = spark.read.parquet(f"{work_dir(spark, 'results')}/customer_profiles_build")
-    save_result(profiles, work_dir(spark, "customer_profiles"))
+    manifest = run_reports(spark, tx, reports, results_dir(spark, base))
+    store_profiles(spark, base, f"{results_dir(spark, base)}/customer_profiles_build")
     return manifest
 
 
@@ -112,32 +132,27 @@ def archive(payments: DataFrame, path: str) -> DataFrame:
 
 def archive_payments(spark: SparkSession, base: str) -> DataFrame:
     """Archive the raw payment log partitioned by event date; rows per partition."""
-    return archive(read_table(spark, base, "payments"), work_dir(spark, "archive/payments"))
+    return archive(read_table(spark, base, "payments"), work_dir(spark, f"archive/payments/{input_tag(base)}"))
 
 
 def history_aggregation_run(spark: SparkSession, base: str) -> DataFrame:
     """The history job: archive the log, then the daily, weekly, monthly and profile tables."""
-    payments = read_table(spark, base, "payments")
-    per_partition = archive(payments, work_dir(spark, "archive/payments"))
-    archived = per_partition.agg(F.sum("rows").alias("rows")).select(
+    archived = archive_payments(spark, base).agg(F.sum("rows").alias("rows")).select(
         F.lit("archive_payments").alias("result"), F.col("rows").cast("bigint")
     )
-    tx = stage_deduped(spark, payments, "history")
-    manifest = run_reports(spark, tx, history_reports(), work_dir(spark, "results"), prefix="history_")
-    save_result(
-        spark.read.parquet(f"{work_dir(spark, 'results')}/history_customer_profiles_build"),
-        work_dir(spark, "customer_profiles"),
-    )
+    tx = stage_deduped(spark, base, "history")
+    manifest = run_reports(spark, tx, history_reports(), results_dir(spark, base), prefix="history_")
+    store_profiles(spark, base, f"{results_dir(spark, base)}/history_customer_profiles_build")
     return archived.unionByName(manifest)
 
 
 def merchant_activity_run(spark: SparkSession, base: str) -> DataFrame:
     """The temporal job: business-hours violations, band activity and spike summary."""
-    tx = stage_deduped(spark, read_table(spark, base, "payments"), "merchant_activity")
+    tx = stage_deduped(spark, base, "merchant_activity")
     zones = read_table(spark, base, "tz_boxes")
     reports = {
         "business_hours_violations": lambda t: temporal.business_hours_violations(t, zones),
         "category_activity": temporal.category_activity,
         "transaction_spikes": temporal.transaction_spikes,
     }
-    return run_reports(spark, tx, reports, work_dir(spark, "results"))
+    return run_reports(spark, tx, reports, results_dir(spark, base))

@@ -53,9 +53,9 @@ def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
 def demand_regression(spark: SparkSession, base: str) -> DataFrame:
     """Forest regression of daily demand, tuned by cross-validation, scored on the last 15%.
 
-    The grid holds two forests and the constant training mean; the lowest mean fold RMSE
-    wins. Writes a per-fold RMSE report, feature importances and ``(id, label)``
-    predictions.
+    The forest with the lowest mean fold RMSE is fitted on all training days. Writes a per-fold
+    RMSE report, which also states the error of predicting the training mean, feature
+    importances and ``(id, label)`` predictions.
     """
     feats = daily_demand_features(spark, base).checkpoint()
     n = feats.count()
@@ -69,7 +69,7 @@ def demand_regression(spark: SparkSession, base: str) -> DataFrame:
     from pyspark.ml.regression import RandomForestRegressor
 
     grid = [(40, 3), (40, 6)]
-    best, best_rmse, fold_rows = None, None, []
+    fold_rows = []
     keyed = train_v.withColumn("_key", F.col("date").cast("string")).withColumn("_fold", md.fold_of(F.col("_key"), 3)).checkpoint()
     mean_folds = []
     for f in range(3):
@@ -77,7 +77,7 @@ def demand_regression(spark: SparkSession, base: str) -> DataFrame:
         m = part.agg(F.avg("label")).first()[0]
         mean_folds.append(md.rmse(held.withColumn("prediction", F.lit(m))))
     fold_rows += [("mean", 0, 0, i + 1, v) for i, v in enumerate(mean_folds)]
-    best, best_rmse = None, statistics.mean(mean_folds)
+    best, best_rmse = grid[0], math.inf
     for trees, depth in grid:
         def make(t=trees, d=depth):
             return RandomForestRegressor(numTrees=t, maxDepth=d, minInstancesPerNode=10, seed=42)
@@ -90,12 +90,6 @@ def demand_regression(spark: SparkSession, base: str) -> DataFrame:
         spark.createDataFrame(fold_rows, "model string, trees int, depth int, fold int, rmse double"),
         work_dir(spark, "demand_regression/cv_report"),
     )
-    if best is None:
-        # Cross-validation found no signal beyond the level: predict the training mean.
-        mean = train_v.agg(F.avg("label")).first()[0]
-        pred = score_v.select("date", F.lit(mean).alias("prediction"))
-        write_csv(pred.select(F.col("date").cast("string").alias("id"), F.col("prediction").alias("label")), work_dir(spark, "demand_regression/predictions"))
-        return pred
     model = RandomForestRegressor(numTrees=best[0], maxDepth=best[1], minInstancesPerNode=10, seed=42).fit(train_v)
     importances = [(c, float(v)) for c, v in zip(DEMAND_FEATURES, model.featureImportances.toArray())]
     save_result(spark.createDataFrame(importances, "feature string, importance double"), work_dir(spark, "demand_regression/importances"))

@@ -104,7 +104,7 @@ def commission_ratio_stream(spark: SparkSession, base: str, glob: str | None = N
 def top_commission_merchants_stream(spark: SparkSession, base: str, glob: str | None = None, n: int = 10) -> DataFrame:
     """The ten merchants with the most commission in each 5-minute window."""
     return windowed_job(
-        spark, base, "top_commission_merchants", alerts.merchant_window_commission, ["window_start", "rank"],
+        spark, base, "top_commission_merchants", alerts.merchant_window_commission, ["window_start"],
         timedelta(minutes=10), timedelta(minutes=5), glob, finish=lambda df: alerts.rank_in_window(df, n),
     )
 

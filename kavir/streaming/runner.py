@@ -80,10 +80,12 @@ def final_watermark(q: StreamingQuery) -> datetime | None:
 
 def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows written by a batch sink (without its ``batch_id``), or an empty frame."""
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
     try:
-        full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
         return spark.read.schema(full).parquet(path).drop("batch_id")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from kavir.operators import history
 from kavir.plans import payments, ratings, stats
+from kavir.sources import read_table
 
 JOBS = [
     payments.commission_efficiency, payments.temporal_patterns, payments.customer_segments,
@@ -30,4 +32,5 @@ def test_plan_shape(spark, sf001, job):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(payments.commission_efficiency(spark, sf001))
     assert "device_info" not in plan and "location" not in plan
-    assert "PushedFilters: [IsNotNull(timestamp), GreaterThan(timestamp" in _plan(payments.retain_recent_payments(spark, sf001))
+    recent = history.retain_recent(read_table(spark, sf001, "payments"))
+    assert "PushedFilters: [IsNotNull(timestamp), GreaterThan(timestamp" in _plan(recent)
