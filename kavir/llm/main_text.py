@@ -26,13 +26,18 @@ from kavir.llm.staging import read_corpus
 #: Pages that mark their article and are used for training, at most.
 MOST_PAGES = 300
 
+#: Attributes as browsers read them: a quote opens a value only right after "=", and is part of a
+#: name or an unquoted value elsewhere. Possessive, so that a page is read in linear time.
+_ATTRIBUTES = (
+    r"""(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))?+)*+"""
+)
 #: Comments, elements whose content is not read (a self-closed svg has none), tags, text.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"""|(?!<svg\b(?:"[^"]*"|'[^']*'|[^'">])*/>)"""
-    r"<(script|style|title|noscript|template|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>"""
-    r"|<[!?/][^>]*>?|<[a-z][^<>]*\Z"
+    rf"|(?!<svg\b{_ATTRIBUTES}(?<=/)>)"
+    rf"<(script|style|title|noscript|template|textarea|select|svg|iframe|object)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({_ATTRIBUTES})>"
+    r"|<[!?/][^>]*>?|<[a-z][^>]*\Z"
     r"|([^<]+|<)",
     re.S | re.I,
 )
@@ -246,7 +251,10 @@ def train(pages: DataFrame, most_pages: int = MOST_PAGES) -> TreeModel:
     """
     marked = pages.filter(F.col("html").rlike("(?i)<article[\\s>]")).select("html", F.xxhash64("url", "html").alias("h"))
     rng, examples = random.Random(7), []
-    sample = [r["html"] for r in marked.orderBy("h").limit(most_pages).collect()]
+    # Numbers are sorted first, so that tasks send no pages that the sample doesn't hold.
+    chosen = [r["h"] for r in marked.select("h").distinct().orderBy("h").limit(most_pages).collect()]
+    rows = marked.filter(F.col("h").isin(chosen)).groupBy("h").agg(F.first("html").alias("html")).collect()
+    sample = [r["html"] for r in sorted(rows, key=lambda r: r["h"])]
     for source in sample:
         examples.append(re.sub(r"(?i)<article\b", '<article data-content="1"', source))
     texts = [_article_blocks(s) for s in examples] or [["A heading", *["Some words of a made-up text, and more of them. " * 4] * 6]]

@@ -63,6 +63,8 @@ RULES = (
 )
 BASE_KINDS = ("assign", "access", "hex")
 MASK = "[REDACTED]"
+#: Matches whose places are added up in one go.
+STRETCH = 200
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
@@ -99,8 +101,23 @@ def find_spans(text: Column, rule: Rule, rank: int) -> Column:
         return F.struct(end.alias("at"), spans.cast(SPANS).alias("spans"))
 
     empty = F.array().cast(SPANS)
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    found = F.aggregate(steps, start, add, lambda state: state["spans"])
+
+    def add_stretch(state: Column, stretch: Column) -> Column:
+        within = F.aggregate(stretch, F.struct(state["at"].alias("at"), empty.alias("spans")), add)
+        joined = F.transform(  # a list of one, so that the stretch is walked once for both fields
+            F.array(within),
+            lambda s: F.struct(s["at"].alias("at"), F.concat(state["parts"], F.array(s["spans"])).cast(f"array<{SPANS}>").alias("parts")),
+        )
+        return joined[0]
+
+    # A list grows by being copied. Stretches keep the lists short in a text with very many matches.
+    def stretches(whole: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(STRETCH))
+        return F.transform(firsts, lambda i: F.slice(whole, i, STRETCH))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("parts"))
+    cut = F.transform(F.array(steps), stretches)[0]  # a list of one again: the text is searched once
+    found = F.flatten(F.aggregate(cut, start, add_stretch, lambda state: state["parts"]))
     return F.when(text.rlike(rule.pattern), found).otherwise(empty)
 
 

@@ -7,6 +7,7 @@ import itertools
 import math
 import random
 import re
+import time
 
 import pytest
 
@@ -74,6 +75,26 @@ def test_self_closed_icon_hides_no_text(model, icon):
         assert "logo" not in text
 
 
+@pytest.mark.parametrize("tag", ['<p class="a"">', "<p title=it's>", "<p 'x>", "<p class=a\" id='b'>", "<p class = 'a>b' / >", '<p "">'])
+def test_stray_quotes_lose_no_text(model, tag):
+    words = [f"Paragraph {i} has some words of the article. " * 3 for i in range(4)]
+    article = "<article><h1>A heading</h1>{}</article><footer><a href='/'>About</a></footer>"
+    for where in ({1}, {1, 2}, {0, 3}):
+        text = "".join(f"{tag if i in where else '<p>'}{w}</p>" for i, w in enumerate(words))
+        assert model.extract(article.format(text)).split() == ["A", "heading", *" ".join(words).split()]
+
+
+def test_reading_time_is_linear():
+    """A made-up page of stray quotes and unclosed tags, then twenty times as much of it."""
+    for piece in ("<p class='a\"\"'' x=\">word</p>", "<a ", '<i b="'):
+        times = []
+        for n in (2_000, 40_000):
+            start = time.perf_counter()
+            main_text.parse(piece * n)
+            times.append(time.perf_counter() - start)
+        assert times[1] < 100 * times[0] + 0.5
+
+
 def test_odd_pages(spark, model):
     pages = [None, "", "   ", "<", "<article><p>a &amp; b&nbsp;<b>c</b>d<br>e", "<!-- <article>x", "<script>x</article>"]
     docs = spark.createDataFrame([(i, "u", p, "t") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
