@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kavir.operators.profiling import long_values, number_before
@@ -109,3 +109,19 @@ def stage_drug_pivot(patients: DataFrame, drugs: Sequence[str] = PIVOT_DRUGS) ->
     )
     per = labelled.select(F.col("Stage_at_Diagnosis").alias("stage"), "label", F.explode(items).alias("drug"))
     return per.groupBy("stage").pivot("drug", list(drugs)).agg(F.avg("label"))
+
+
+def survival_trends(patients: DataFrame, years: int = 5) -> DataFrame:
+    """Survival rate of labelled patients by birth year, diagnosis year and diagnosis month.
+
+    ``rolling_rate`` is the plain mean of the rates of a birth year and those before it,
+    ``years`` in all; null where fewer exist and for the diagnosis cohorts.
+    """
+    born, found = parse_day(F.col("Birth_Date")), parse_day(F.col("Diagnosis_Date"))
+    cohorts = {"birth_year": F.year(born), "diagnosis_year": F.year(found), "diagnosis_month": F.month(found)}
+    member = F.inline(F.array(*(F.struct(F.lit(c).alias("cohort"), p.alias("period")) for c, p in cohorts.items())))
+    rates = patients.filter("label IS NOT NULL").select("label", member).filter("period IS NOT NULL")
+    rates = rates.groupBy("cohort", "period").agg(F.count(F.lit(1)).alias("patients"), F.avg("label").alias("survival_rate"))
+    last = Window.partitionBy("cohort").orderBy("period").rowsBetween(1 - years, 0)  # one row a period
+    full = (F.col("cohort") == "birth_year") & (F.count(F.lit(1)).over(last) == years)
+    return rates.withColumn("rolling_rate", F.when(full, F.avg("survival_rate").over(last)))

@@ -1,12 +1,11 @@
 """Exact quantiles with linear interpolation, computed without gathering a group in one task.
 
 ``percentile`` keeps every distinct value of a group in one aggregation buffer, which for a
-global statistic means one task holds the whole column. Here values are range-partitioned
-and sorted across all tasks; each row's rank inside its group is its index within the
-partition plus the number of the group's rows in earlier partitions (a small table of
-per-partition counts). Only the rows at the needed ranks are then picked out by a join.
-The numbered rows are checkpointed, so the ranks cannot change between the jobs that
-read them.
+global statistic means one task holds the whole column. Here equal values are counted before
+any shuffle, so a value that fills most of a column is one row. The distinct values are then
+range-partitioned across all tasks, and each knows the ranks that its rows take: the running
+count within its partition plus the group's rows in earlier partitions. The distinct values are
+checkpointed, so partitions cannot change between the jobs that read them.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
-
 
 def _join(left: DataFrame, right: DataFrame, cols: Sequence[str], extra: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Inner equi-join, null-safe on ``cols``, plain on ``extra`` (left, right) pairs.
@@ -34,33 +31,27 @@ def _join(left: DataFrame, right: DataFrame, cols: Sequence[str], extra: Sequenc
     return left.join(r, cond, "inner").drop(*[f"_r_{c}" for c in renamed])
 
 
-def ranked(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Non-null values of ``value`` (as double) with their 0-based rank inside each ``by`` group.
+def value_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct values of ``value`` (as double, without null and NaN) and the ranks of their rows.
 
-    Adds ``_v`` (value), ``_rank`` and keeps ``by``. Ties get distinct consecutive ranks.
+    Returns ``by``, ``_v``, the 0-based ranks ``_first`` to ``_last`` and the group's size ``_n``.
     """
     by = list(by)
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    ordered = vals.repartitionByRange(parts, *by, "_v").sortWithinPartitions(*by, "_v")
-    tagged = ordered.select(
-        *by,
-        "_v",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)).alias("_idx"),
-    ).checkpoint()
-    stats = tagged.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_idx").alias("_first"))
-    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    joined = _join(tagged, stats.drop("_cnt"), by, [("_pid", "_pid")])
-    return joined.select(*by, "_v", (F.col("_idx") - F.col("_first") + F.col("_offset")).alias("_rank"))
-
-
-def group_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Non-null value count ``n`` per group."""
-    v = F.col(value).cast("double")
-    return df.filter(v.isNotNull() & ~F.isnan(v)).groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    counted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_copies"))
+    placed = counted.repartitionByRange(parts, *by, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    stats = placed.groupBy(*by, "_pid").agg(F.sum("_copies").alias("_rows"))
+    stats = stats.select(
+        *by, "_pid", F.sum("_rows").over(group).alias("_n"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+    )
+    upto = Window.partitionBy(*by, "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("_upto") + F.col("_before")
+    return _join(placed.withColumn("_upto", F.sum("_copies").over(upto)), stats, by, [("_pid", "_pid")]).select(
+        *by, "_v", (end - F.col("_copies")).alias("_first"), (end - 1).alias("_last"), "_n"
+    )
 
 
 def quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
@@ -69,22 +60,17 @@ def quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[st
     The quantile at ``p`` interpolates linearly between the order statistics around
     position ``p x (n - 1)`` (the usual "linear" definition).
     """
-    by = list(by)
-    ranks = ranked(df, value, by)
-    totals = ranks.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    need = totals.select(*by, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-    pos = F.col("p") * (F.col("n") - 1)
-    need = need.withColumn("_lo", F.floor(pos).cast("long")).withColumn("_hi", F.ceil(pos).cast("long")).withColumn(
-        "_frac", pos - F.floor(pos)
+    def place(p: Column) -> Column:
+        return p * (F.col("_n") - 1)
+
+    wanted = F.filter(
+        F.array(*[F.lit(float(p)) for p in probs]),
+        lambda p: (F.floor(place(p)) <= F.col("_last")) & (F.ceil(place(p)) >= F.col("_first")),
     )
-    wanted = need.select(*by, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    picked = _join(ranks, wanted, by, [("_rank", "_rank")])
-    lo = picked.select(*by, F.col("_rank").alias("_lo"), F.col("_v").alias("_v_lo"))
-    hi = picked.select(*by, F.col("_rank").alias("_hi"), F.col("_v").alias("_v_hi"))
-    out = _join(need, lo, by, [("_lo", "_lo")]).select(*by, "p", "_lo", "_hi", "_frac", "_v_lo")
-    out = _join(out, hi, by, [("_hi", "_hi")])
-    result = F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))
-    return out.select(*by, "p", result.alias("quantile"))
+    around = value_ranks(df, value, by).select(*by, "_v", "_n", F.explode(wanted).alias("p"))
+    ends = around.groupBy(*by, "p").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.first("_n").alias("_n"))
+    part = place(F.col("p")) - F.floor(place(F.col("p")))
+    return ends.select(*by, "p", (F.col("_lo") + part * (F.col("_hi") - F.col("_lo"))).alias("quantile"))
 
 
 def quantile_columns(df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = ()) -> DataFrame:

@@ -145,9 +145,10 @@ def validation_result(checked: DataFrame) -> DataFrame:
     return checked.select("message_id", "transaction_id", "is_valid", "errors")
 
 
-def valid_payments(checked: DataFrame) -> DataFrame:
-    """Typed payment rows of the valid messages (the 17 fields, plus the message id)."""
-    return checked.filter("is_valid").select("message_id", *[F.col(f"payment.{f}").alias(f) for f in PAYMENT_FIELDS])
+def valid_payments(checked: DataFrame, *extra: str) -> DataFrame:
+    """Typed payment rows of the valid messages: the message id, the 17 fields and ``extra`` columns."""
+    fields = [F.col(f"payment.{f}").alias(f) for f in PAYMENT_FIELDS]
+    return checked.filter("is_valid").select("message_id", *fields, *extra)
 
 
 def error_log(checked: DataFrame) -> DataFrame:

@@ -103,6 +103,10 @@ def commission_reports() -> dict[str, Report | None]:
     }
 
 
+def batch_reports() -> dict[str, Report | None]:
+    return {**commission_reports(), **pattern_reports(), **history_reports()}
+
+
 def pattern_report_run(spark: SparkSession, base: str) -> DataFrame:
     """The transaction-pattern job: six pattern reports written as named results."""
     return run_reports(spark, stage_deduped(spark, base, "patterns"), pattern_reports(), results_dir(spark, base))
@@ -114,8 +118,7 @@ def batch_report_run(spark: SparkSession, base: str) -> DataFrame:
     The customer profiles also replace the stored ones.
     """
     tx = stage_deduped(spark, base, "batch")
-    reports = {**commission_reports(), **pattern_reports(), **history_reports()}
-    manifest = run_reports(spark, tx, reports, results_dir(spark, base))
+    manifest = run_reports(spark, tx, batch_reports(), results_dir(spark, base))
     store_profiles(spark, base, f"{results_dir(spark, base)}/customer_profiles_build")
     return manifest
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kavir.operators import inference, profiling
+from kavir.operators import patients as patient_ops
 from kavir.operators.ordering import backfill
 from kavir.sources import read_table
 
@@ -321,3 +322,22 @@ SELECT id, "Weight" * "Weight", "Tumor_Size" * "Tumor_Size", height * height,
        "Weight" * "Tumor_Size", "Weight" * height, "Tumor_Size" * height
 FROM p
 """
+
+
+def survival_trends(spark: SparkSession, base: str) -> DataFrame:
+    """How survival differs between generations of patients and over the years of diagnosis."""
+    return patient_ops.survival_trends(patients(spark, base))
+
+
+SURVIVAL_TRENDS_SQL = """
+WITH p AS (SELECT label, try_cast("Birth_Date" AS date) AS born, try_cast("Diagnosis_Date" AS date) AS found
+           FROM patients WHERE label IS NOT NULL),
+m AS (SELECT 'birth_year' AS cohort, year(born) AS period, label FROM p
+      UNION ALL SELECT 'diagnosis_year', year(found), label FROM p
+      UNION ALL SELECT 'diagnosis_month', month(found), label FROM p),
+r AS (SELECT cohort, period, count(*) AS patients, avg(label) AS survival_rate
+      FROM m WHERE period IS NOT NULL GROUP BY cohort, period)
+SELECT *, CASE WHEN cohort = 'birth_year' AND row_number() OVER (PARTITION BY cohort ORDER BY period) >= 5
+               THEN avg(survival_rate) OVER (PARTITION BY cohort ORDER BY period ROWS 4 PRECEDING) END AS rolling_rate
+FROM r
+"""

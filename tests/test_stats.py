@@ -10,6 +10,7 @@ import pytest
 
 from kavir.functions import distributions as dist
 from kavir.operators.ordering import backfill
+from kavir.operators.quantiles import quantile_columns, quantiles, value_ranks
 from kavir.plans import stats
 from tests.conftest import assert_same, duck
 
@@ -23,6 +24,7 @@ CASES = [
     (stats.median_impute, stats.MEDIAN_IMPUTE_SQL),
     (stats.fill_poll_gaps, stats.FILL_POLL_GAPS_SQL),
     (stats.patient_interactions, stats.PATIENT_INTERACTIONS_SQL),
+    (stats.survival_trends, stats.SURVIVAL_TRENDS_SQL),
     (stats.density_estimate, stats.DENSITY_ESTIMATE_SQL),
     (stats.trim_upper_quantile, stats.TRIM_UPPER_QUANTILE_SQL),
     (stats.proportion_interval, stats.PROPORTION_INTERVAL_SQL),
@@ -38,7 +40,7 @@ def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:9], ids=[c[0].__name__ for c in CASES[:9]])
+@pytest.mark.parametrize("job,sql", CASES[:10], ids=[c[0].__name__ for c in CASES[:10]])
 def test_odd_tables(spark, job, sql):
     """The small copy with nulls, repeated rows and repeated keys."""
     import os
@@ -99,3 +101,18 @@ def test_backfill_over_long_gaps(spark):
     got = once.toPandas().sort_values("i", ignore_index=True)
     pd.testing.assert_frame_equal(got, values.bfill())
     assert once.exceptAll(backfill(once, ["i"], ["a", "b"], block=50)).isEmpty()
+
+
+def test_quantiles_of_repeated_values(spark):
+    """A value that fills most of a group is one row before any shuffle."""
+    rng = np.random.default_rng(3)
+    groups = {"flat": [2.0] * 5000, "ties": [*rng.integers(0, 4, 999).astype(float)], "one": [7.5], None: [*rng.normal(size=50)]}
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("flat", None), ("none", None), ("one", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, v double")
+    assert value_ranks(df, "v", ["g"]).filter("g = 'flat'").count() == 1
+    probs = [0.0, 0.1, 0.5, 0.99, 1.0]
+    got = {(r.g, r.p): r["quantile"] for r in quantiles(df, "v", probs, ["g"]).collect()}
+    assert got == {(g, p): pytest.approx(np.quantile(vs, p)) for g, vs in groups.items() for p in probs}
+    whole = np.concatenate([*groups.values()])
+    assert quantile_columns(df, "v", {"m": 0.9}).first().m == pytest.approx(np.quantile(whole, 0.9))
+    assert quantile_columns(df.limit(0), "v", {"m": 0.9}).first().m is None
