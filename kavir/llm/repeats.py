@@ -25,8 +25,8 @@ WINDOW = 200
 GRAM = 96
 #: Eight-byte steps sorted by quicksort before blind tries take over.
 SHALLOW_STEPS = 4
-#: Surroundings of one anchor that a task sorts; more are grouped window by window.
-MOST_CONTEXTS = 20_000
+#: Surroundings of one anchor sorted together; those of a more frequent anchor are dealt over blocks.
+BLOCK_CONTEXTS = 20_000
 #: Windows sorted at once.
 _BATCH = 1 << 18
 _CHUNK = 1 << 22
@@ -74,41 +74,76 @@ class Anchors:
         return first, np.r_[first[1:], len(place)] - 1, grams[place[first]].view(np.int64)
 
 
-def repeated_windows(data: np.ndarray, starts: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Which of the windows ``data[start:start + WINDOW]`` equal another one of their group."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    # The eight bytes from each place on, so that a step compares eight bytes at once.
-    eight = np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(data)].copy().view(np.uint64)[:, 0]
-    found = np.zeros(len(starts), bool)
-
-    def split(rows: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows sorted by keys, the first one leading, without those alone in their group."""
-        order = np.lexsort(keys[::-1])
-        new = np.zeros(len(rows), bool)
-        new[:1] = True
-        for k in keys:
-            new[1:] |= k[order[1:]] != k[order[:-1]]
-        group = np.cumsum(new) - 1
-        several = np.bincount(group)[group] > 1
-        return rows[order[several]], group[several]
+def _quicksort(words: np.ndarray, starts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Multikey quicksort of windows by their first ``SHALLOW_STEPS`` words, within ``groups``.
 
-    rows, group = split(np.arange(len(starts)), groups)
-    for step in range(SHALLOW_STEPS):
-        rows, group = split(rows, group, eight[starts[rows] + 8 * step])
+    All open parts are split in three around a pivot at once; those equal to the pivot go on
+    with the next word. ``groups`` ascend. Returns the windows that share all these words with
+    another one, and their group, with equal ones side by side.
+    """
+    rng = np.random.default_rng(11)
+    rows = np.arange(len(starts))
+    size = np.diff(np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True])) if len(rows) else np.zeros(0, np.int64)
+    depth = np.zeros(len(size), np.int64)
+    done = [np.zeros(0, np.int64)]
+    sizes = [np.zeros(0, np.int64)]
+    while True:
+        own = np.repeat(np.arange(len(size)), size)
+        sorted_, alone = depth == SHALLOW_STEPS, size < 2
+        done.append(rows[(sorted_ & ~alone)[own]])
+        sizes.append(size[sorted_ & ~alone])
+        still = ~sorted_ & ~alone
+        rows, size, depth = rows[still[own]], size[still], depth[still]
+        if not len(rows):
+            break
+        own = np.repeat(np.arange(len(size)), size)
+        word = words[starts[rows] + 8 * depth[own]]
+        pivot = word[np.cumsum(size) - size + rng.integers(0, size)][own]
+        part = 3 * own + (word >= pivot) + (word > pivot)
+        size = np.bincount(part, minlength=3 * len(size))
+        place = np.cumsum(size) - size
+        moved = np.empty_like(rows)
+        for side in range(3):
+            mine = np.flatnonzero(part % 3 == side)
+            of_side = size[side::3]
+            moved[np.arange(len(mine)) + np.repeat(place[side::3] - (np.cumsum(of_side) - of_side), of_side)] = rows[mine]
+        rows, depth = moved, np.repeat(depth, 3) + np.tile([0, 1, 0], len(depth))
+    size = np.concatenate(sizes)
+    return np.concatenate(done), np.repeat(np.arange(len(size)), size)
+
+
+def repeated_windows(data: np.ndarray, starts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the windows ``data[start:start + WINDOW]`` equal another one of their group.
+
+    The second array leaves out one of each set of equal windows. ``groups`` ascend.
+    """
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    # The eight bytes from each place on as one number, the first byte leading.
+    words = np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(data)].copy().view(np.uint64)[:, 0].byteswap()
+    found, copy = np.zeros(len(starts), bool), np.zeros(len(starts), bool)
+    rows, group = _quicksort(words, starts, groups)
     steps = 8 * np.arange(SHALLOW_STEPS, WINDOW // 8)
-    while len(rows):
-        leader = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-        own = eight[starts[rows][:, None] + steps]
-        differs = own != own[leader[np.cumsum(np.r_[True, group[1:] != group[:-1]]) - 1]]
+    while len(rows):  # one level of all blind tries
+        new = np.r_[True, group[1:] != group[:-1]]
+        leader = np.flatnonzero(new)
+        own = words[starts[rows][:, None] + steps]
+        differs = own != own[leader[np.cumsum(new) - 1]]
         equal = ~differs.any(1)
         sizes = np.add.reduceat(equal, leader)
         same = equal & (np.repeat(sizes, np.diff(np.r_[leader, len(rows)])) > 1)
         found[rows[same]] = True
-        at = differs.argmax(1)
-        branch = own[np.arange(len(rows)), at]
-        left = ~equal
-        rows, group = split(rows[left], group[left], at[left], branch[left])
-    return found
+        copy[rows[same & ~new]] = True
+        at = differs.argmax(1)[~equal]
+        branch = own[np.flatnonzero(~equal), at]
+        rows, group = rows[~equal], group[~equal]
+        order = np.lexsort((branch, at, group))
+        rows, group, at, branch = rows[order], group[order], at[order], branch[order]
+        new = np.ones(len(rows), bool)
+        new[1:] = (group[1:] != group[:-1]) | (at[1:] != at[:-1]) | (branch[1:] != branch[:-1])
+        group = np.cumsum(new) - 1
+        several = np.bincount(group, minlength=1)[group] > 1
+        rows, group = rows[several], group[several]
+    return found, copy
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,62 +188,77 @@ def _contexts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
     return texts.select("text_key", "data").mapInArrow(cut, "text_key binary, first long, k long, z binary")
 
 
+_SORTED = "k long, zh long, a long, b long, parts int, w binary"
+
+
 def _sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of contexts ``k, zh, z, n`` that arrive sorted by anchor."""
+    """Repeated windows of contexts ``k, part, parts, zh, at, z, n`` that arrive sorted by k and part.
+
+    ``z`` starts ``at`` windows into the context ``zh``. An anchor in several parts also gets a
+    row with the bytes ``w`` of one window of each set of equal ones, to compare between parts.
+    """
+    names = ["k", "zh", "a", "b", "parts", "w"]
+    types = [pa.int64()] * 4 + [pa.int32(), pa.binary()]
 
     def settle(rows: list[tuple]) -> pa.RecordBatch:
         out: list[tuple] = []
-        size = np.array([len(r[2]) - WINDOW + 1 for r in rows])
-        at = np.cumsum([0, *(len(r[2]) for r in rows)])[:-1]
-        data = np.frombuffer(b"".join([r[2] for r in rows]), np.uint8)
+        size = np.array([len(r[5]) - WINDOW + 1 for r in rows])
+        start = np.cumsum([0, *(len(r[5]) for r in rows)])[:-1]
+        data = np.frombuffer(b"".join([r[5] for r in rows]), np.uint8)
         owner = np.repeat(np.arange(len(rows)), size)
         inside = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-        anchor = np.unique([r[0] for r in rows], return_inverse=True)[1]
-        found = np.repeat([r[3] > 1 for r in rows], size)
-        shared = np.bincount(anchor)[anchor[owner]] > 1
-        todo = np.flatnonzero(shared)
+        block = np.cumsum([0, *(a[:2] != b[:2] for a, b in zip(rows, rows[1:]))])
+        found = np.repeat([r[6] > 1 for r in rows], size)
+        copy = np.zeros(len(owner), bool)
+        todo = np.flatnonzero(np.bincount(block)[block[owner]] > 1)
         if len(todo):
-            found[todo] |= repeated_windows(data, (at[owner] + inside)[todo], anchor[owner][todo])
+            again, copy[todo] = repeated_windows(data, (start[owner] + inside)[todo], block[owner][todo])
+            found[todo] |= again
         end = np.cumsum(size)
-        for r, a, b in zip(rows, (end - size).tolist(), end.tolist()):
+        for (k, _, parts, zh, at, z, _), a, b in zip(rows, (end - size).tolist(), end.tolist()):
             for i, j in zip(*(x.tolist() for x in _runs(found[a:b]))):
-                out.append((r[0], r[1], i, j - 1))
-        columns = list(zip(*out)) or [[]] * 4
-        return pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["k", "zh", "a", "b"])
+                out.append((k, zh, at + i, at + j - 1, parts, None))
+            if parts > 1:
+                out += [(k, zh, at + i, at + i, parts, z[i : i + WINDOW]) for i in np.flatnonzero(~copy[a:b]).tolist()]
+        return pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 6, types)], names)
 
     held: list[tuple] = []
     windows = 0
     for b in batches:
         for row in zip(*(c.to_pylist() for c in b.columns)):
-            if windows >= _BATCH and row[0] != held[-1][0]:
+            if windows >= _BATCH and row[:2] != held[-1][:2]:
                 yield settle(held)
                 held, windows = [], 0
             held.append(row)
-            windows += len(row[2]) - WINDOW + 1
+            windows += len(row[5]) - WINDOW + 1
     if held:
         yield settle(held)
 
 
+def _sorted(contexts: DataFrame) -> DataFrame:
+    contexts = contexts.select("k", "part", "parts", "zh", "at", "z", "n")
+    return contexts.repartition("k", "part").sortWithinPartitions("k", "part").mapInArrow(_sort_contexts, _SORTED)
+
+
 def _repeated_starts(contexts: DataFrame) -> DataFrame:
-    """``k, zh, a, b``: in context ``zh`` of anchor ``k``, the windows from a to b occur again."""
+    """``k, zh, a, b``: in context ``zh`` of anchor ``k``, the windows from a to b occur again.
+
+    The contexts of a frequent anchor are sorted in several parts. One of each set of equal
+    windows of a part then meets those of the other parts, dealt by the hash of their bytes.
+    """
     distinct = contexts.groupBy("k", "z").agg(F.count(F.lit(1)).alias("n")).withColumn("zh", F.xxhash64("z"))
     distinct = staged(distinct.select("k", "zh", "z", "n"), "repeat_contexts")
-    counts = distinct.groupBy("k").count()
-    crowded = staged(counts.filter(F.col("count") > MOST_CONTEXTS).select("k"), "crowded_anchors")
-    # One row per MOST_CONTEXTS contexts at most, so the list is small.
-    sorted_rows = (
-        distinct.join(F.broadcast(crowded), "k", "left_anti")
-        .repartition("k")
-        .sortWithinPartitions("k")
-        .mapInArrow(_sort_contexts, "k long, zh long, a long, b long")
-    )
-    windows = distinct.join(F.broadcast(crowded), "k").select(
-        "k", "zh", "n", F.explode(F.sequence(F.lit(0), F.octet_length("z") - WINDOW)).alias("a"), "z"
+    counts = distinct.groupBy("k").count().filter(F.col("count") > BLOCK_CONTEXTS)
+    parts = staged(counts.select("k", F.ceil(F.col("count") / BLOCK_CONTEXTS).cast("int").alias("parts")), "frequent_anchors")
+    # One row per BLOCK_CONTEXTS contexts at most, so the list is small.
+    dealt = distinct.join(F.broadcast(parts), "k", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    dealt = dealt.withColumns({"part": F.pmod("zh", "parts").cast("int"), "at": F.lit(0).cast("long")})
+    within = staged(_sorted(dealt), "sorted_contexts")
+    single = within.filter("w IS NOT NULL").select(
+        "k", F.pmod(F.xxhash64("w"), "parts").cast("int").alias("part"), F.lit(1).alias("parts"),
+        "zh", F.col("a").alias("at"), F.col("w").alias("z"), F.lit(1).cast("long").alias("n"),
     )
-    windows = windows.withColumn("w", F.expr(f"substring(z, a + 1, {WINDOW})")).drop("z")
-    again = windows.groupBy("w").agg(F.sum("n").alias("total")).filter("total > 1").select("w")
-    one_by_one = windows.join(again, "w").select("k", "zh", F.col("a").cast("long"), F.col("a").cast("long").alias("b"))
-    return sorted_rows.unionByName(one_by_one)
+    return within.filter("w IS NULL").unionByName(_sorted(single)).select("k", "zh", "a", "b")
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from kavir.llm import repeats
@@ -26,9 +27,24 @@ def brute_force(texts: list[str | None]) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("most_contexts", [20_000, 2])
-def test_planted_repeats(spark, odd_docs, monkeypatch, most_contexts):
-    monkeypatch.setattr(repeats, "MOST_CONTEXTS", most_contexts)
+@pytest.mark.parametrize("letters,n", [(1, 600), (2, 5000), (200, 3000)])
+def test_sort_of_windows(letters, n):
+    rng = np.random.default_rng(letters)
+    data = rng.integers(0, letters, n, dtype=np.uint8)
+    data[n // 2 : n // 2 + 260] = data[:260]
+    starts = rng.permutation(n - 199)
+    groups = np.sort(rng.integers(0, 3, len(starts)))
+    keys = [(g, data[s : s + 200].tobytes()) for g, s in zip(groups.tolist(), starts.tolist())]
+    count = Counter(keys)
+    found, copy = repeats.repeated_windows(data, starts, groups)
+    assert found.tolist() == [count[k] > 1 for k in keys]
+    assert sorted(k for k, c in zip(keys, copy) if not c) == sorted(count)
+    assert repeats.repeated_windows(data, starts[:0], groups[:0])[0].size == 0
+
+
+@pytest.mark.parametrize("block", [20_000, 2])
+def test_planted_repeats(spark, odd_docs, monkeypatch, block):
+    monkeypatch.setattr(repeats, "BLOCK_CONTEXTS", block)
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdé", k=5)) for _ in range(3000)]
 
