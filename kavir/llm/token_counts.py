@@ -3,7 +3,8 @@
 A document is cut into segments where no token can cross, and a binary tree holds sums of
 their characters and tokens. An edit finds its segments by walking down the tree and marks
 them and the neighbours whose boundary it may have changed. Only marked segments are encoded
-again, those of many documents together, and the sums above them updated.
+again, those of many documents together, and the sums above them updated. The sums are
+returned with the edited text, and the next edits start from them.
 """
 
 from __future__ import annotations
@@ -35,6 +36,13 @@ class CountTree:
         self.put(self.chars, 0, [*map(len, segments)])
         self.put(self.tokens, 0, counts)
 
+    @classmethod
+    def stored(cls, chars: list[int], tokens: list[int]) -> CountTree:
+        """The tree whose sums were kept from an earlier count."""
+        tree = cls.__new__(cls)
+        tree.width, tree.chars, tree.tokens, tree.stale = len(chars) // 2, chars, tokens, set()
+        return tree
+
     def put(self, sums: list[int], first: int, values: list[int]) -> None:
         """Set consecutive leaves of ``sums`` and update the subtrees they lie in."""
         a = first + self.width
@@ -118,17 +126,26 @@ def count_edited(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataF
 
     ``docs`` has ``doc_id, text, edits``, the edits an array of ``start, end, insert`` in code
     points, applied in order and clipped to the text. Null text counts as empty, null edits as
-    none, and a null position as 0. Returns ``doc_id, n_tokens, edited_tokens, encoded_chars, tokens``; ``tokens`` is
-    the tree's sums after the edits and ``encoded_chars`` what the edits made it encode.
+    none, and a null position as 0. It may also have ``chars`` and ``tokens``, the sums that an
+    earlier call returned with this ``text``: such a document is encoded only where its edits
+    touch it, one with null sums whole.
+
+    Returns ``doc_id, n_tokens, edited_tokens, encoded_chars, text, chars, tokens``: the counts,
+    how many characters the edits made it encode, and the edited text with its sums.
     """
+    sums = ["chars", "tokens"] if {"chars", "tokens"} <= set(docs.columns) else []
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_encoder(ranks, pattern)
         for b in batches:
             texts = [t or "" for t in b.column(1).to_pylist()]
-            cut = [segments_of(t) for t in texts]
-            counts = iter(_count(encoder, [s for segments in cut for s in segments]))
-            trees = [CountTree(segments, [next(counts) for _ in segments]) for segments in cut]
+            kept = list(zip(*(b.column(i).to_pylist() for i in (3, 4)))) if sums else [(None, None)] * len(texts)
+            cut = [None if chars and tokens else segments_of(t) for t, (chars, tokens) in zip(texts, kept)]
+            counts = iter(_count(encoder, [s for segments in cut for s in segments or ()]))
+            trees = [
+                CountTree.stored(*old) if segments is None else CountTree(segments, [next(counts) for _ in segments])
+                for segments, old in zip(cut, kept)
+            ]
             before = [tree.tokens[1] for tree in trees]
             for i, (tree, edits) in enumerate(zip(trees, b.column(2).to_pylist())):
                 for e in edits or ():
@@ -138,11 +155,17 @@ def count_edited(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataF
             encoded = recount(trees, texts, encoder)
             after = [tree.tokens[1] for tree in trees]
             yield pa.record_batch(
-                [b.column(0), *(pa.array(x, pa.int64()) for x in (before, after, encoded)), pa.array([t.tokens for t in trees], pa.list_(pa.int32()))],
-                ["doc_id", "n_tokens", "edited_tokens", "encoded_chars", "tokens"],
+                [
+                    b.column(0),
+                    *(pa.array(x, pa.int64()) for x in (before, after, encoded)),
+                    pa.array(texts, pa.string()),
+                    *(pa.array(x, pa.list_(pa.int32())) for x in ([t.chars for t in trees], [t.tokens for t in trees])),
+                ],
+                ["doc_id", "n_tokens", "edited_tokens", "encoded_chars", "text", "chars", "tokens"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", "edits").mapInArrow(
-        count, f"doc_id {id_type}, n_tokens long, edited_tokens long, encoded_chars long, tokens array<int>"
+    return docs.select("doc_id", "text", "edits", *sums).mapInArrow(
+        count,
+        f"doc_id {id_type}, n_tokens long, edited_tokens long, encoded_chars long, text string, chars array<int>, tokens array<int>",
     )

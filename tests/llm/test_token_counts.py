@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kavir.llm import token_counts
 from kavir.llm.byte_bpe import PATTERN, read_ranks
@@ -40,4 +41,16 @@ def test_documents(spark, odd_docs):
         new = new if r.doc_id == 99 else new[:2] + new[9:]
         assert r.n_tokens == len(np.frombuffer(encoder.encode([text])[0], "<u4"))
         assert r.edited_tokens == len(encoder.encode([new])[0]) // 4
+
+    # The next edits start from the kept sums: only the segments that they touch are encoded.
+    long_text = "many words of prose " * 5000
+    docs = docs.unionByName(spark.createDataFrame([(100, long_text, None)], docs.schema))
+    kept = token_counts.count_edited(docs, read_ranks()).select("doc_id", "text", "chars", "tokens")
+    change = F.expr("array(named_struct('start', 50000, 'end', 50003, 'insert', 'new'))")
+    spoiled = kept.withColumn("tokens", F.when(F.col("doc_id") != 99, F.col("tokens")))
+    for stored in (kept, spoiled):
+        for r in token_counts.count_edited(stored.withColumn("edits", change), read_ranks()).collect():
+            assert r.edited_tokens == len(encoder.encode([r.text])[0]) // 4
+            if r.doc_id == 100:
+                assert r.text == long_text[:50000] + "new" + long_text[50003:] and r.encoded_chars < 1000
     assert token_counts.count_edited(docs.limit(0), read_ranks()).count() == 0
