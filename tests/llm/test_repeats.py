@@ -67,3 +67,12 @@ def test_corpus(spark, sf0001):
     got = [tuple(r)[1:] for r in repeats.repeat_report(spark, sf0001).orderBy("doc_id").collect()]
     assert got == brute_force([r.text for r in rows])
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_filter_has_a_bit_for_each_key_on_every_page(spark):
+    n_slots = 1 << 20
+    keys = [0, 63, 64, 1 << 19, n_slots - 1, n_slots + 5, -1, -(1 << 62)]
+    bits = repeats._filter_bits(spark.createDataFrame([(k,) for k in keys], "k long"), n_slots)
+    places = {k % n_slots for k in keys}
+    assert set(np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little"))) == places
+    assert not repeats._filter_bits(spark.createDataFrame([], "k long"), 1 << 16).any()
