@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from kavir.functions import distributions as dist
 from kavir.operators.ordering import backfill
@@ -103,6 +106,14 @@ def test_backfill_over_long_gaps(spark):
     assert once.exceptAll(backfill(once, ["i"], ["a", "b"], block=50)).isEmpty()
 
 
+def test_backfill_extends_its_frames(spark):
+    """Frames that end with the last row are summed up anew for every row, so none may."""
+    filled = backfill(spark.range(9).withColumn("a", F.col("id")), ["id"], ["a"])
+    with redirect_stdout(StringIO()) as plan:
+        filled.explain()
+    assert "unboundedpreceding" in plan.getvalue() and "unboundedfollowing" not in plan.getvalue()
+
+
 def test_quantiles_of_repeated_values(spark):
     """A value that fills most of a group is one row before any shuffle."""
     rng = np.random.default_rng(3)
