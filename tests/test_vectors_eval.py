@@ -71,6 +71,18 @@ def test_classification_report_and_confusion(spark, sf001):
     assert len(mis) == min(5, int((pairs.t != pairs.p).sum())) and all(m.label != m.prediction for m in mis)
 
 
+def test_report_makes_predictions_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def predict(x: int) -> int:
+        made.add(1)
+        return x % 3
+
+    preds = spark.range(40).select((F.col("id") % 2).alias("label"), F.udf(predict, "long")("id").alias("prediction"))
+    assert ev.classification_report(preds).count() == 5
+    assert made.value == 40
+
+
 def _scores(sf001):
     p = pd.read_parquet(f"{sf001}/patients.parquet")
     p = p[p.label.notna() & p.Tumor_Size.notna()]
