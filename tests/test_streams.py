@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kavir.operators import alerts
 from kavir.operators.payments import dedupe_payments
 from kavir.streaming import jobs
+from kavir.streaming.runner import stream_dir
 
 PARTS = 6
 
@@ -112,3 +113,32 @@ def test_live_volume_fills_gaps(spark, tables):
     want = alerts.fill_minutes(alerts.minute_counts(_batch(spark, folder)))
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.filter(F.col("payments") == 0).count() > 0
+
+
+def _payments(spark, rows):
+    """Made-up payments of (id, customer, second of the day, latitude)."""
+    at = "timestamp_seconds(1767225600 + s) AS timestamp"
+    return spark.createDataFrame(rows, "transaction_id string, customer_id string, s double, lat double").selectExpr(
+        "transaction_id", "customer_id", at, "1.0D AS amount", "'m' AS merchant_id", "named_struct('lat', lat, 'lng', 0.0D) AS location"
+    )
+
+
+def test_only_recent_payments_are_kept_between_batches(spark):
+    """A log of a day leaves its last minutes to the next batch, not all its windows."""
+    base = tempfile.mkdtemp(prefix="kavir-stream-")
+    burst = [(f"b{i}", "c1", 40_000.0 + i, 0.0) for i in range(6)]
+    rows = [(f"p{i}", f"c{i % 7}", i * 60.0, 0.0) for i in range(1_440)] + burst
+    _payments(spark, rows).write.parquet(f"{base}/payments.parquet")
+    alerted = jobs.velocity_alerts_stream(spark, base).collect()
+    assert {(r.customer_id, r.transaction_count) for r in alerted} <= {("c1", 6), ("c1", 7)} and len(alerted) >= 3
+    kept = spark.read.parquet(f"{stream_dir(spark, 'velocity_alerts', base)}/recent")
+    assert 0 < kept.count() <= 5
+
+
+def test_rules_take_repeated_deliveries_once(spark):
+    rows = [(f"p{i}", "c1", 10.0 * i, float(i // 3)) for i in range(6)]
+    once, twice = _payments(spark, rows), _payments(spark, rows + rows[2:])
+    assert alerts.velocity_alerts(once).count() > 0
+    assert sorted(alerts.velocity_alerts(twice).collect()) == sorted(alerts.velocity_alerts(once).collect())
+    assert alerts.velocity_alerts(_payments(spark, rows[:4] + rows[:4])).count() == 0
+    assert [r.transaction_id for r in alerts.geo_alerts(twice).collect()] == ["p3"]
