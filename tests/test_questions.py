@@ -6,6 +6,7 @@ import collections
 import math
 import re
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -145,3 +146,30 @@ def test_summaries_match_sql(spark, sf001):
     assert_same(jobs.top_answered_questions(spark, sf001), con, jobs.TOP_ANSWERED_QUESTIONS_SQL)
     assert_same(jobs.top_contributors(spark, sf001), con, jobs.TOP_CONTRIBUTORS_SQL)
     assert_same(jobs.comment_activity_profile(spark, sf001), con, jobs.COMMENT_ACTIVITY_PROFILE_SQL)
+
+
+def test_blocks_grow_before_their_copies_do(spark, monkeypatch):
+    """Every block is copied to all blocks of the other table, so more rows must not mean more of them."""
+    monkeypatch.setattr(neighbors, "LEFT_ROWS", 10)
+    monkeypatch.setattr(neighbors, "RIGHT_ROWS", 10)
+    ids = spark.range(200)
+
+    def sizes(a, b):
+        return pd.DataFrame({"n": [len(a)], "m": [len(b)]})
+
+    met = neighbors.compare_blocks(ids, ids, sizes, "n long, m long", few=(4, 2), most=(100, 100)).collect()
+    assert len(met) == 4 * 2 and sum(r.n * r.m for r in met) == 200 * 200
+
+
+def test_block_scores_equal_plain_sums():
+    """Common terms, rare terms and copies of documents, over more documents than groups."""
+    rng = np.random.default_rng(3)
+    terms = [np.unique(np.minimum(rng.geometric(0.02, 12), 300)) for _ in range(900)]
+    terms += terms[:50]
+    weights = [1.0 / (1 + t) + len(t) / 7 for t in terms]
+    block = search._Block(pd.Series(terms), pd.Series(weights))
+    queries = pd.Series([np.unique(rng.integers(1, 320, 9)) for _ in range(150)] + [np.array([9_999])])
+    for asked, (places, scores) in zip(queries, block.best(queries, 5)):
+        sums = [sum(w[np.isin(t, asked)]) for t, w in zip(terms, weights)]
+        want = [i for i in sorted(range(len(sums)), key=lambda i: (-sums[i], i)) if sums[i] > 0][:5]
+        assert list(places) == want and list(scores) == pytest.approx([sums[i] for i in want])
