@@ -66,3 +66,10 @@ def test_active_learning_laws(spark, sf001):
     assert len(rows) == 5 and len(set(ids)) == 5
     classes = len(jobs.score_index(spark, sf001))
     assert all(0 <= r.entropy <= math.log(classes) + 1e-9 for r in rows)
+
+
+def test_word_vectors_are_learned_in_parts(spark, sf001, monkeypatch):
+    monkeypatch.setattr(reviews, "LEARNED_TOGETHER", 100)
+    rows = reviews.review_word_vectors(spark, sf001).collect()
+    assert len(rows) == reviews.reviews(spark, sf001).count()
+    assert all(len(r.vector) == 100 for r in rows) and any(any(r.vector) for r in rows)
