@@ -69,7 +69,7 @@ def test_active_learning_laws(spark, sf001):
 
 
 def test_word_vectors_are_learned_in_parts(spark, sf001, monkeypatch):
-    monkeypatch.setattr(reviews, "LEARNED_TOGETHER", 100)
-    rows = reviews.review_word_vectors(spark, sf001).collect()
-    assert len(rows) == reviews.reviews(spark, sf001).count()
+    monkeypatch.setattr(jobs, "LEARNED_TOGETHER", 100)
+    rows = jobs.review_word_vectors(spark, sf001).collect()
+    assert len(rows) == jobs.reviews(spark, sf001).count()
     assert all(len(r.vector) == 100 for r in rows) and any(any(r.vector) for r in rows)
