@@ -173,3 +173,12 @@ def test_block_scores_equal_plain_sums():
         sums = [sum(w[np.isin(t, asked)]) for t, w in zip(terms, weights)]
         want = [i for i in sorted(range(len(sums)), key=lambda i: (-sums[i], i)) if sums[i] > 0][:5]
         assert list(places) == want and list(scores) == pytest.approx([sums[i] for i in want])
+
+
+def test_long_queries_are_added_up_whole():
+    """The terms of one query may weigh more together than fits in 16 bits of levels."""
+    weights = np.linspace(1.0, 2.0, 40)
+    terms = [np.arange(i % 7, 40) for i in range(600)]
+    block = search._Block(pd.Series(terms), pd.Series([weights[: len(t)] for t in terms]))
+    ((places, scores),) = block.best(pd.Series([np.arange(40)]), 3)
+    assert list(places) == [0, 7, 14] and list(scores) == pytest.approx([weights.sum()] * 3)
