@@ -37,6 +37,21 @@ def test_smote_balances_and_interpolates(spark, sf001):
     assert bal.select("id").distinct().count() == bal.count()
 
 
+def test_smote_searches_neighbours_of_picked_rows_only(spark, monkeypatch):
+    """12 rows of one class and 9 of the other need 3 synthetic rows, so 3 searches."""
+    rows = [(i, int(i < 12), [float(i), float(i % 4)]) for i in range(21)]
+    asked = []
+
+    def search(queries, corpus, *args, **kwargs):
+        asked.append((queries.count(), corpus.count()))
+        return knn(queries, corpus, *args, **kwargs)
+
+    knn = survival.knn
+    monkeypatch.setattr(survival, "knn", search)
+    made = survival.smote(spark.createDataFrame(rows, "id long, label int, x array<double>"))
+    assert made.filter("synthetic AND label = 0").count() == 3 and asked == [(3, 9)]
+
+
 def test_significant_features_match_numpy(spark, sf001):
     table, names = survival.feature_table(spark, sf001)
     pdf = table.toPandas()
