@@ -142,3 +142,11 @@ def test_rules_take_repeated_deliveries_once(spark):
     assert sorted(alerts.velocity_alerts(twice).collect()) == sorted(alerts.velocity_alerts(once).collect())
     assert alerts.velocity_alerts(_payments(spark, rows[:4] + rows[:4])).count() == 0
     assert [r.transaction_id for r in alerts.geo_alerts(twice).collect()] == ["p3"]
+
+
+def test_bursts_across_stretches_alert_whole(spark):
+    """Six payments, three on each side of a full two minutes, fill the windows that hold them all."""
+    rows = [(f"p{i}", "c1", 105.0 + 5 * i, 0.0) for i in range(6)] + [("q", "c1", 400.0, 0.0)]
+    found = alerts.velocity_alerts(_payments(spark, rows)).collect()
+    assert sorted(r.window_start.timestamp() - 1767225600 for r in found) == [30, 60, 90]
+    assert all([t.transaction_id for t in r.transactions] == [f"p{i}" for i in range(6)] for r in found)
