@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kavir.operators import alerts
 from kavir.operators.payments import dedupe_payments
-from kavir.streaming import jobs
+from kavir.streaming import jobs, runner
 from kavir.streaming.runner import stream_dir
 
 PARTS = 6
@@ -150,3 +150,25 @@ def test_bursts_across_stretches_alert_whole(spark):
     found = alerts.velocity_alerts(_payments(spark, rows)).collect()
     assert sorted(r.window_start.timestamp() - 1767225600 for r in found) == [30, 60, 90]
     assert all([t.transaction_id for t in r.transactions] == [f"p{i}" for i in range(6)] for r in found)
+
+
+def test_whole_job_reads_payments_once_for_all_metrics(spark, tables, monkeypatch):
+    """Its four metrics share one stream and have the same rows as streams of their own."""
+    started, run = [], runner.run_available
+    monkeypatch.setattr(runner, "run_available", lambda *args: started.append(args) or run(*args))
+    out, folder = _run_in_two_parts(spark, tables, jobs.payment_stream_app, "payments")
+    assert len(started) == 2 * 3  # two fraud rules with windows and the metrics, before and after the restart
+    rows = {r.sink: r.rows for r in out.collect()}
+    glob = "payments-*.parquet"
+    shared = jobs.windowed_metrics(spark, folder, "windowed_metrics", jobs.METRICS, glob)
+    spark.conf.set("kavir.stream.maxFilesPerTrigger", "1")
+    try:
+        own = {
+            "category_insights": jobs.category_insights_stream(spark, folder, glob),
+            "top_commission_merchants": jobs.top_commission_merchants_stream(spark, folder, glob),
+        }
+    finally:
+        spark.conf.unset("kavir.stream.maxFilesPerTrigger")
+    for name, alone in own.items():
+        assert sorted(shared[name].collect()) == sorted(alone.collect())
+        assert rows[name] == alone.count() > 0
