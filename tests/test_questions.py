@@ -182,3 +182,25 @@ def test_long_queries_are_added_up_whole():
     block = search._Block(pd.Series(terms), pd.Series([weights[: len(t)] for t in terms]))
     ((places, scores),) = block.best(pd.Series([np.arange(40)]), 3)
     assert list(places) == [0, 7, 14] and list(scores) == pytest.approx([weights.sum()] * 3)
+
+
+def test_few_entries_of_a_vector_give_its_cosine(spark):
+    df = spark.createDataFrame([([0.0, 0.6, 0.0, 0.8], [0.1, 0.7, 0.5, 0.5]), ([0.0] * 4, [1.0] * 4)], "a array<double>, b array<double>")
+    few = df.select("a", "b", search.nonzero(F.col("a")).alias("few"))
+    rows = few.select(F.size("few").alias("n"), search.sparse_cosine(F.col("few"), F.col("b")).alias("got"), search.cosine(F.col("a"), F.col("b")).alias("want")).collect()
+    assert [r.n for r in rows] == [2, 0] and all(r.got == r.want for r in rows)
+
+
+def test_rerank_orders_hits_by_cosine(spark, sf0001):
+    """Each hit has the cosine of both whole vectors, and ties keep the keyword order."""
+    docs, queries = jobs.corpus(spark, sf0001), jobs.answer_queries(spark, sf0001)
+    found = {r.doc: np.array(r.v) for r in search.hashed_vectors(docs, "tokens", "v").collect()}
+    asked = {(r.qid.QID, r.qid.position): np.array(r.v) for r in search.hashed_vectors(queries, "tokens", "v").collect()}
+    rows = jobs.hybrid_rerank(spark, sf0001).collect()
+    assert rows
+    for r in rows:
+        assert r.semantic_score == pytest.approx(asked[r.query_qid, r.query_position] @ found[r.QID])
+    by_query = collections.defaultdict(list)
+    for r in sorted(rows, key=lambda r: r["rank"]):
+        by_query[r.query_qid, r.query_position].append((-r.semantic_score, r.keyword_rank))
+    assert all(order == sorted(order) for order in by_query.values())
